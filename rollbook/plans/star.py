@@ -324,12 +324,16 @@ def label_facts(fact: DataFrame, star: Star) -> DataFrame:
                         "type", "demographic", F.col("count").cast("long").alias("count")))
 
 
-def label_totals(totals: DataFrame, star: Star, columns) -> DataFrame:
-    """Attach year label and school attributes to keyed totals."""
+def label_totals(totals: DataFrame, star: Star, columns, keep_types=()) -> DataFrame:
+    """Attach year label and school attributes to keyed totals.
+
+    Measures are returned as bigint, except those listed in ``keep_types``.
+    """
     y = star.school_year_dim.select(F.col("id").alias("school_year_id"),
                                     F.col("name").alias("school_year"))
     s = star.school_dim.select(F.col("id").alias("school_id"), "school_code",
                                F.col("name").alias("school_name"), "district")
     return (totals.join(y, "school_year_id").join(s, "school_id")
                   .select("school_year", "school_code", "school_name", "district",
-                          *[F.col(c).cast("long").alias(c) for c in columns]))
+                          *[F.col(c) if c in keep_types else F.col(c).cast("long").alias(c)
+                            for c in columns]))
