@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rollbook.sources.ingest import conform_directory, conform_personnel, conform_students
 from rollbook.sources.raw import read_raw
@@ -18,9 +18,12 @@ class HeadcountSources:
     to the parquet scan.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str,
+                 staff_filter: Column | None = None):
+        """``staff_filter`` restricts the raw staff rows (e.g. to an extraction window)."""
         self.spark = spark
         self.source_dir = source_dir
+        self.staff_filter = staff_filter
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.source_dir, name)
@@ -28,7 +31,10 @@ class HeadcountSources:
     @cached_property
     def personnel(self) -> DataFrame:
         """Conformed staff assignments (see ``conform_personnel``)."""
-        return conform_personnel(self.raw("personnel"))
+        raw = self.raw("personnel")
+        if self.staff_filter is not None:
+            raw = raw.filter(self.staff_filter)
+        return conform_personnel(raw)
 
     @cached_property
     def students(self) -> DataFrame:

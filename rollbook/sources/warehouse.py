@@ -96,17 +96,20 @@ class Warehouse:
     def read(self, build: str, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{build}/{table}")
 
-    def publish(self, build: str, row_counts: dict[str, int], kind: str = "rebuild") -> None:
-        """Make ``build`` the current one by appending its manifest row."""
+    def publish(self, build: str, row_counts: dict[str, int], kind: str = "rebuild",
+                high_mark: str | None = None) -> None:
+        """Make ``build`` the current one by appending its manifest row.
+
+        ``high_mark`` records the latest staff extraction time the build holds.
+        """
         row = [(build, kind, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                [(k, int(v)) for k, v in sorted(row_counts.items())])]
-        schema = ("build string, kind string, published_at timestamp, "
+                high_mark, [(k, int(v)) for k, v in sorted(row_counts.items())])]
+        schema = ("build string, kind string, published_at timestamp, high_mark string, "
                   "row_counts array<struct<table_name:string,row_count:bigint>>")
         self.spark.createDataFrame(row, schema).coalesce(1).write.mode("append").parquet(
             self.manifest_path)
 
-    def current_build(self) -> str | None:
-        """The newest published build folder, or None if nothing was published."""
+    def _latest(self):
         try:
             manifest = self.spark.read.parquet(self.manifest_path)
         except Exception as exc:  # no manifest yet
@@ -114,5 +117,15 @@ class Warehouse:
                 return None
             raise
         latest = (manifest.orderBy(F.col("published_at").desc(), F.col("build").desc())
-                  .select("build").limit(1).collect())
-        return latest[0]["build"] if latest else None
+                  .limit(1).collect())
+        return latest[0] if latest else None
+
+    def current_build(self) -> str | None:
+        """The newest published build folder, or None if nothing was published."""
+        row = self._latest()
+        return row["build"] if row else None
+
+    def current_mark(self) -> str | None:
+        """Staff extraction high mark of the newest published build (None: all rows)."""
+        row = self._latest()
+        return row["high_mark"] if row else None
