@@ -100,15 +100,20 @@ by_school AS (
   SELECT school_year, sid, school_code, district, school_name AS school, role, type, demographic,
          CAST(sum(count) AS BIGINT) AS demographic_count
   FROM fact GROUP BY ALL),
+dnames AS (SELECT lower(district) AS dkey, min(district) AS district FROM dir GROUP BY 1),
 by_district AS (
-  SELECT school_year, lower(district) AS dkey, min(district) AS district, role, type, demographic,
-         CAST(sum(count) AS BIGINT) AS demographic_count
-  FROM fact GROUP BY school_year, lower(district), role, type, demographic),
+  SELECT x.*, n.district FROM (
+    SELECT school_year, lower(district) AS dkey, role, type, demographic,
+           CAST(sum(count) AS BIGINT) AS demographic_count
+    FROM fact GROUP BY school_year, lower(district), role, type, demographic) x
+  JOIN dnames n ON n.dkey = x.dkey),
 district_tot AS (
-  SELECT school_year, lower(district) AS dkey, min(district) AS district,
-         CAST(sum(total_teachers) AS BIGINT) AS district_teachers,
-         CAST(sum(total_students) AS BIGINT) AS district_students
-  FROM totals GROUP BY school_year, lower(district)),
+  SELECT x.*, n.district FROM (
+    SELECT school_year, lower(district) AS dkey,
+           CAST(sum(total_teachers) AS BIGINT) AS district_teachers,
+           CAST(sum(total_students) AS BIGINT) AS district_students
+    FROM totals GROUP BY school_year, lower(district)) x
+  JOIN dnames n ON n.dkey = x.dkey),
 school_shares AS (
   SELECT c.school_year, c.district, c.school, c.role, c.type, c.demographic, c.demographic_count,
          CASE WHEN c.role = 'Teacher' THEN t.total_teachers ELSE t.total_students END AS total,

@@ -33,10 +33,20 @@ def _categories(star: Star) -> DataFrame:
 
 
 def _school_districts(star: Star) -> DataFrame:
-    return star.school_dim.select(F.col("id").alias("school_id"), "district",
+    return star.school_dim.select(F.col("id").alias("school_id"),
                                   district_key("district").alias("district_key"))
 
 
+def _district_names(star: Star) -> DataFrame:
+    """One shown spelling (the smallest) per district key.
+
+    Taken from the small school dimension and joined after aggregating, so the
+    fact aggregates carry only numeric buffers and stay hash aggregates.
+    """
+    return (star.school_dim.groupBy(district_key("district").alias("district_key"))
+            .agg(F.min("district").alias("district")))
+
+
 def category_counts_by_school(star: Star) -> DataFrame:
     """Sum of counts per (year, school_dim row, role, category); same-named schools stay apart."""
     keyed = (star.demographic_fact
@@ -61,9 +71,9 @@ def category_counts_by_district(star: Star) -> DataFrame:
     """
     keyed = (star.demographic_fact.join(_school_districts(star), "school_id")
              .groupBy("school_year_id", "district_key", "role_type_id", "demographic_id")
-             .agg(F.sum("count").alias("demographic_count"),
-                  F.min("district").alias("district")))
-    return (keyed.join(_years(star), "school_year_id").join(_roles(star), "role_type_id")
+             .agg(F.sum("count").alias("demographic_count")))
+    return (keyed.join(_district_names(star), "district_key")
+                 .join(_years(star), "school_year_id").join(_roles(star), "role_type_id")
                  .join(_categories(star), "demographic_id")
                  .select("school_year", "district", "role", "type", "demographic",
                          F.col("demographic_count").cast("long").alias("demographic_count"),
@@ -86,9 +96,9 @@ def district_counts(star: Star) -> DataFrame:
     keyed = (star.school_totals_fact.join(_school_districts(star), "school_id")
              .groupBy("school_year_id", "district_key")
              .agg(F.sum("total_teachers").alias("district_teachers"),
-                  F.sum("total_students").alias("district_students"),
-                  F.min("district").alias("district")))
-    return (keyed.join(_years(star), "school_year_id")
+                  F.sum("total_students").alias("district_students")))
+    return (keyed.join(_district_names(star), "district_key")
+                 .join(_years(star), "school_year_id")
                  .select("school_year", "district",
                          F.col("district_teachers").cast("long").alias("district_teachers"),
                          F.col("district_students").cast("long").alias("district_students"),

@@ -15,3 +15,4 @@ def raw_path(source_dir: str, name: str) -> str:
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema; extra source columns are ignored."""
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(source_dir, name))
+
