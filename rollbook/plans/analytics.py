@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.shares import safe_ratio
-from rollbook.functions.text import district_key
+from rollbook.functions.shares import rounded_share, safe_ratio
+from rollbook.functions.text import conform_code, district_key, trim_label
 from rollbook.plans import views
 from rollbook.plans.headcount import DEFAULT_YEAR
 from rollbook.plans.inputs import HeadcountSources
@@ -33,6 +33,8 @@ DEFAULT_CUT = "2018-06-01 00:00:00"
 HEADCOUNT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10000
+# First year of each experience band; the last band is open-ended (0-4, 5-9, 10-19, 20+).
+EXPERIENCE_BAND_STARTS = (0, 5, 10, 20)
 
 
 def _builder(spark, source_dir) -> StarBuilder:
@@ -262,6 +264,56 @@ def teacher_fte_by_school(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("fte").cast("double").alias("fte"), "unknown_pct_rows")
 
 
+def experience_band(years: Column) -> tuple[Column, Column]:
+    """(label, lowest year) of the experience band holding ``years``; NULL or negative
+    experience is 'unknown' with no lowest year."""
+    label = F.when(years.isNull() | (years < 0), F.lit("unknown"))
+    low = F.when(years.isNull() | (years < 0), F.lit(None).cast("int"))
+    for lo, hi in zip(EXPERIENCE_BAND_STARTS, EXPERIENCE_BAND_STARTS[1:]):
+        label = label.when(years < hi, F.lit(f"{lo}-{hi - 1}"))
+        low = low.when(years < hi, F.lit(lo))
+    last = EXPERIENCE_BAND_STARTS[-1]
+    return label.otherwise(F.lit(f"{last}+")), low.otherwise(F.lit(last))
+
+
+def teacher_experience_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct teachers per district, year and band of years of experience, with the band's
+    share of the district's teachers.
+
+    A teacher counts once per district and year however many schools or duties they hold
+    there; their experience is the largest value on those teaching rows.
+    """
+    b = _builder(spark, source_dir)
+    lo, hi = TEACHER_DUTIES
+    years = b.years.select(F.col("id").alias("school_year_id"), F.col("name").alias("school_year"))
+    rows = (b.src.raw("personnel").filter(F.col("droot").between(lo, hi))
+            .select(trim_label("SchoolYear").alias("school_year"),
+                    conform_code("LastName").alias("last_name"), conform_code("cert").alias("cert"),
+                    F.col("bldgn").cast("long").alias("bldgn"), "exp")
+            .join(years, "school_year"))
+    schools = b.schools.select(F.col("school_code").alias("bldgn"),
+                               district_key("district").alias("_d"))
+    # Person-level aggregation combines map-side, so a hot building or district costs
+    # one partial row per person and task before the shuffle.
+    persons = (rows.join(schools, "bldgn")
+               .groupBy("school_year_id", "_d", "last_name", "cert")
+               .agg(F.max("exp").alias("experience")))
+    band, low = experience_band(F.col("experience"))
+    counts = (persons.groupBy("school_year_id", "_d", band.alias("experience_band"),
+                              low.alias("min_years"))
+              .agg(F.count(F.lit(1)).alias("teachers")))
+    names = b.schools.groupBy(district_key("district").alias("_d")).agg(
+        F.min("district").alias("district"))
+    # The window runs over the aggregated bands: a handful of rows per district and year.
+    district_total = F.sum("teachers").over(Window.partitionBy("school_year_id", "_d"))
+    return (counts.withColumn("district_teachers", district_total)
+            .join(names, "_d").join(years, "school_year_id")
+            .select("school_year", "district", "experience_band", "min_years",
+                    F.col("teachers").cast("long").alias("teachers"),
+                    F.col("district_teachers").cast("long").alias("district_teachers"),
+                    rounded_share("teachers", "district_teachers").alias("percent")))
+
+
 def approx_teacher_headcount_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct teachers per district and year (a person at several schools of
     the district counts once), from a mergeable distinct-count sketch."""

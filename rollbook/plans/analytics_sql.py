@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the exact analyses, used to test them."""
 
-from rollbook.plans.headcount_sql import STAR_CTES
+from rollbook.plans.headcount_sql import STAR_CTES, share_sql
 
 _RATIO = """,
 ratio AS (
@@ -158,3 +158,33 @@ SELECT t.school_year, min(s.district) AS district,
 FROM t JOIN dir s ON s.school_code = t.bldgn
 GROUP BY t.school_year, lower(s.district)
 """
+
+TEACHER_EXPERIENCE_BY_DISTRICT_SQL = STAR_CTES + """,
+te AS (
+  SELECT trim(SchoolYear) AS school_year, upper(rtrim(LastName)) AS last_name,
+         upper(rtrim(cert)) AS cert, bldgn, exp
+  FROM personnel
+  WHERE droot BETWEEN 31 AND 34 AND trim(SchoolYear) IN (SELECT name FROM years)),
+pe AS (
+  SELECT te.school_year, lower(s.district) AS dkey, te.last_name, te.cert,
+         max(te.exp) AS experience
+  FROM te JOIN dir s ON s.school_code = te.bldgn
+  GROUP BY te.school_year, lower(s.district), te.last_name, te.cert),
+banded AS (
+  SELECT school_year, dkey,
+         CASE WHEN experience IS NULL OR experience < 0 THEN 'unknown'
+              WHEN experience < 5 THEN '0-4' WHEN experience < 10 THEN '5-9'
+              WHEN experience < 20 THEN '10-19' ELSE '20+' END AS experience_band,
+         CASE WHEN experience IS NULL OR experience < 0 THEN NULL
+              WHEN experience < 5 THEN 0 WHEN experience < 10 THEN 5
+              WHEN experience < 20 THEN 10 ELSE 20 END AS min_years
+  FROM pe),
+cnt AS (
+  SELECT school_year, dkey, experience_band, min_years, CAST(count(*) AS BIGINT) AS teachers,
+         CAST(sum(count(*)) OVER (PARTITION BY school_year, dkey) AS BIGINT) AS district_teachers
+  FROM banded GROUP BY school_year, dkey, experience_band, min_years)
+SELECT c.school_year, n.district, c.experience_band, CAST(c.min_years AS INTEGER) AS min_years,
+       c.teachers, c.district_teachers,
+       """ + share_sql("c.teachers", "c.district_teachers") + """ AS percent
+FROM cnt c JOIN dnames n ON n.dkey = c.dkey
+"""

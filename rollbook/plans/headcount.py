@@ -274,6 +274,18 @@ def district_report(spark: SparkSession, source_dir: str, year: str = DEFAULT_YE
                         "reports/district_report", output)
 
 
+def district_report_all_years(spark: SparkSession, source_dir: str,
+                              districts: Sequence[str] | None = None,
+                              output: str | None = None) -> DataFrame:
+    """The district report for every loaded school year in one file, ordered by year and
+    then as the one-year report, so a multi-year series is published at once."""
+    star = _builder(spark, source_dir).star()
+    df = _district_filter(views.category_shares_by_district(star), districts)
+    rows = df.orderBy("school_year", F.lower("district"), F.lower("role"), F.lower("type"),
+                      F.lower("demographic"))
+    return _save_report(spark, rows, "reports/district_report_all_years", output)
+
+
 def school_report(spark: SparkSession, source_dir: str, year: str = DEFAULT_YEAR,
                   districts: Sequence[str] | None = None, output: str | None = None) -> DataFrame:
     """Each school's student and teacher make-up for one year, saved as CSV in report order."""

@@ -262,3 +262,8 @@ ROLE_TYPE_DIM_SQL = (
     "SELECT * FROM (VALUES (CAST(1 AS BIGINT), 'Student'), (CAST(2 AS BIGINT), 'Teacher')) "
     "AS r(id, name)")
 SCHOOL_YEAR_DIM_SQL = STAR_CTES + "SELECT id, name, abbreviated, year_start, year_end FROM years"
+
+DISTRICT_REPORT_ALL_YEARS_SQL = STAR_CTES + (
+    "SELECT school_year, district, role, type, demographic, demographic_count, "
+    f"{share_sql('demographic_count', 'total')} AS percent, total FROM district_shares "
+    "ORDER BY school_year, lower(district), lower(role), lower(type), lower(demographic)")

@@ -25,6 +25,8 @@ CASES = [
      q.TEACHER_TURNOVER_BY_SCHOOL_SQL),
     ("teacher_fte_by_school", j.teacher_fte_by_school, q.TEACHER_FTE_BY_SCHOOL_SQL),
     ("late_extract_corrections", j.late_extract_corrections, q.LATE_EXTRACT_CORRECTIONS_SQL),
+    ("teacher_experience_by_district", j.teacher_experience_by_district,
+     q.TEACHER_EXPERIENCE_BY_DISTRICT_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.plans import analytics as j
 from rollbook.plans import headcount as h
 from rollbook.plans.inputs import HeadcountSources
 from rollbook.plans.star import StarBuilder
@@ -70,9 +71,12 @@ YEARS = [(2016, "2016-2017", "2016-17", 2016, 2017)]
 
 
 def write_sources(spark, staff=STAFF, students=STUDENT_ROWS, directory=DIRECTORY, years=YEARS):
-    """Write the hand-made tables as parquet with the declared schemas; return the folder."""
+    """Write the hand-made tables as parquet with the declared schemas; return the folder.
+
+    A staff row may carry its years of experience as a ninth item (default 5).
+    """
     folder = run_dir(spark, "edge-cases")
-    staff_rows = [r + ("Ann", "001", 100.0, 5.0, T0) for r in staff]
+    staff_rows = [r[:8] + ("Ann", "001", 100.0, r[8] if len(r) > 8 else 5.0, T0) for r in staff]
     student_rows = [(b, y, "School", tot, a, p, a + p, i, bl, hi, w, two, m, f)
                     for b, y, tot, a, p, i, bl, hi, w, two, m, f in students]
     dir_rows = [(n, c, d, "01", "King", None, "K-5") for n, c, d in directory]
@@ -252,3 +256,39 @@ def test_teacher_totals_ignore_attributes(spark, base):
     assert totals == {101: 3, 102: 1, 103: 1}
     # Identities of known years before the school lookup: building 999 is still there.
     assert b.teacher_attrs.filter(F.col("attribute") == "identity").count() == 6
+
+
+def test_experience_bands_count_each_teacher_once_per_district(spark):
+    staff = [
+        ("2016-2017", "Ames", "c1", 101, 31, "W", "F", "N", 3.0),
+        ("2016-2017", "Ames", "c1", 102, 31, "W", "F", "N", 4.0),
+        ("2016-2017", "Bell", "c2", 101, 31, "W", "M", "N", None),
+        ("2016-2017", "Cruz", None, 101, 31, "W", "F", "N", 12.0),
+        ("2016-2017", "Cruz", None, 101, 32, "W", "F", "N", None),
+        ("2016-2017", "Hart", "c8", 103, 31, "B", "M", "N", 4.99),
+        ("2016-2017", "Hart", "c8", 103, 33, "B", "M", "N", 5.0),
+        ("2016-2017", "Dorn", "c4", 201, 31, "W", "M", "N", 25.0),
+        ("2016-2017", "Eddy", "c5", 201, 31, "W", "M", "N", -1.0),
+        ("2016-2017", "Frey", "c6", 201, 30, "W", "F", "N", 7.0),
+        ("2016-2017", "Gale", "c7", 999, 31, "W", "F", "N", 7.0),
+    ]
+    folder = write_sources(spark, staff=staff)
+    got = {(r["district"], r["experience_band"]): (r["min_years"], r["teachers"],
+                                                    r["district_teachers"], r["percent"])
+           for r in j.teacher_experience_by_district(spark, folder).collect()}
+    quarter, half = Decimal("0.25"), Decimal("0.50")
+    assert got == {("North", "0-4"): (0, 1, 4, quarter), ("North", "5-9"): (5, 1, 4, quarter),
+                   ("North", "10-19"): (10, 1, 4, quarter),
+                   ("North", "unknown"): (None, 1, 4, quarter),
+                   ("South", "20+"): (20, 1, 2, half), ("South", "unknown"): (None, 1, 2, half)}
+
+
+def test_all_years_report_orders_years_first(spark):
+    staff = STAFF + [("2015-2016", "Ames", "c1", 101, 31, "WA", "F", "N")]
+    years = YEARS + [(2015, "2015-2016", "2015-16", 2015, 2016)]
+    folder = write_sources(spark, staff=staff, years=years)
+    rows = h.district_report_all_years(spark, folder).collect()
+    assert [r["school_year"] for r in rows] == sorted(r["school_year"] for r in rows)
+    assert {r["school_year"] for r in rows} == {"2015-2016", "2016-2017"}
+    one_year = [tuple(r) for r in h.district_report(spark, folder).collect()]
+    assert [tuple(r) for r in rows if r["school_year"] == "2016-2017"] == one_year

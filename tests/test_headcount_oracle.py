@@ -36,6 +36,7 @@ ORDERED = [
     ("district_report", h.district_report, q.DISTRICT_REPORT_SQL),
     ("school_report", h.school_report, q.SCHOOL_REPORT_SQL),
     ("merged_name_school_report", h.merged_name_school_report, q.MERGED_NAME_SCHOOL_REPORT_SQL),
+    ("district_report_all_years", h.district_report_all_years, q.DISTRICT_REPORT_ALL_YEARS_SQL),
 ]
 
 
@@ -56,7 +57,11 @@ def test_reports_match_in_order(spark, scale, name, job, sql):
     expected = duckdb_rows(src, sql)
     assert_same_rows(actual, expected)
     # Report order: compare the sort keys position by position (ties may differ).
-    key = (lambda r: (r[1].lower(), r[2].lower(), r[3].lower(), r[4].lower())) \
-        if name == "district_report" else \
-        (lambda r: (r[1].lower(), r[2].lower(), r[3].lower(), r[4].lower(), r[5].lower(), r[9]))
+    if name == "district_report":
+        key = lambda r: (r[1].lower(), r[2].lower(), r[3].lower(), r[4].lower())
+    elif name == "district_report_all_years":
+        key = lambda r: (r[0], r[1].lower(), r[2].lower(), r[3].lower(), r[4].lower())
+    else:
+        key = lambda r: (r[1].lower(), r[2].lower(), r[3].lower(), r[4].lower(), r[5].lower(),
+                         r[9])
     assert [key(r) for r in actual] == [key(r) for r in expected]
