@@ -50,3 +50,25 @@ def check_max_length(df: DataFrame, widths: Mapping[str, int], table_name: str)
               .filter(F.col("violations") > 0)
               .select(F.lit(table_name).alias("table_name"), "column_name",
                       "violations", "example"))
+
+
+def fact_integrity_counts(fact: DataFrame, not_null: Sequence[str],
+                          foreign_keys: Sequence[tuple[str, DataFrame, str]]) -> dict[str, int]:
+    """Row count, NULLs per required column and orphans per foreign key of a fact, from a
+    single pass over it.
+
+    ``foreign_keys`` holds (fact_key, dimension, dim_key); a NULL fact key counts as an
+    orphan, as in ``check_foreign_key``.  Each dimension's distinct keys are left-joined
+    (a small dimension is broadcast by Spark's size check), so the fact is read once however
+    many checks run.  Keys of the result: ``rows``, ``null:<column>``, ``orphan:<fact_key>``.
+    """
+    df = fact
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    aggs += [F.sum(F.col(c).isNull().cast("long")).alias(f"null:{c}") for c in not_null]
+    for i, (key, dim, dim_key) in enumerate(foreign_keys):
+        ids = dim.select(F.col(dim_key).alias(f"_fk_key{i}"),
+                         F.lit(True).alias(f"_fk_hit{i}")).distinct()
+        df = df.join(ids, F.col(key) == F.col(f"_fk_key{i}"), "left")
+        aggs.append(F.sum(F.col(f"_fk_hit{i}").isNull().cast("long")).alias(f"orphan:{key}"))
+    row = df.agg(*aggs).collect()[0]
+    return {k: int(v or 0) for k, v in row.asDict().items()}

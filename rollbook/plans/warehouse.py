@@ -20,13 +20,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.checks import check_foreign_key, check_not_null, check_unique
+from rollbook.operators.checks import (
+    check_foreign_key,
+    check_not_null,
+    check_unique,
+    fact_integrity_counts,
+)
 from rollbook.operators.keys import assert_no_collisions, with_stable_key
 from rollbook.operators.upsert import column_upsert
 from rollbook.plans import views
 from rollbook.plans.headcount import DEFAULT_YEAR
 from rollbook.plans.inputs import HeadcountSources
 from rollbook.plans.star import (
+    FACT_KEYS,
     Star,
     StarBuilder,
     attach_school,
@@ -51,6 +57,24 @@ def _first_violation(df: DataFrame):
     return rows[0].asDict() if rows else None
 
 
+def _fact_failures(table: str, fact: DataFrame, required: list[str],
+                   fks: list[tuple[str, DataFrame]]) -> list[str]:
+    """Not-null and foreign-key failures of one fact, from one pass over it; an example
+    orphan row is fetched only for a key that fails."""
+    counts = fact_integrity_counts(fact, required, [(key, dim, "id") for key, dim in fks])
+    failures = []
+    nulls = [(c, counts[f"null:{c}"]) for c in required if counts[f"null:{c}"]]
+    if nulls:
+        c, n = nulls[0]
+        bad = {"table_name": table, "column_name": c, "violations": n}
+        failures.append(f"{table}: NULL values {bad}")
+    for key, dim in fks:
+        if counts[f"orphan:{key}"]:
+            bad = _first_violation(check_foreign_key(fact, key, dim, "id"))
+            failures.append(f"{table}: {key} without dimension row {bad}")
+    return failures
+
+
 def check_star(star: Star) -> list[str]:
     """Hard integrity checks of a build: not-null, unique keys and foreign keys.
 
@@ -66,27 +90,15 @@ def check_star(star: Star) -> list[str]:
     bad = _first_violation(check_not_null(star.school_dim, ["id", "name", "district"], "school_dim"))
     if bad:
         failures.append(f"school_dim: NULL values {bad}")
-    bad = _first_violation(check_not_null(
-        star.demographic_fact,
-        ["school_year_id", "school_id", "role_type_id", "demographic_id", "count"],
-        "demographic_fact"))
-    if bad:
-        failures.append(f"demographic_fact: NULL values {bad}")
+    failures += _fact_failures("demographic_fact", star.demographic_fact,
+                               [*FACT_KEYS, "count"], [
+        ("school_year_id", star.school_year_dim), ("school_id", star.school_dim),
+        ("role_type_id", star.role_type_dim), ("demographic_id", star.demographic_dim)])
     bad = _first_violation(check_unique(star.school_totals_fact, ["school_year_id", "school_id"]))
     if bad:
         failures.append(f"school_totals_fact: repeated key {bad}")
-    fks = [
-        ("demographic_fact", star.demographic_fact, "school_year_id", star.school_year_dim),
-        ("demographic_fact", star.demographic_fact, "school_id", star.school_dim),
-        ("demographic_fact", star.demographic_fact, "role_type_id", star.role_type_dim),
-        ("demographic_fact", star.demographic_fact, "demographic_id", star.demographic_dim),
-        ("school_totals_fact", star.school_totals_fact, "school_year_id", star.school_year_dim),
-        ("school_totals_fact", star.school_totals_fact, "school_id", star.school_dim),
-    ]
-    for table, fact, key, dim in fks:
-        bad = _first_violation(check_foreign_key(fact, key, dim, "id"))
-        if bad:
-            failures.append(f"{table}: {key} without dimension row {bad}")
+    failures += _fact_failures("school_totals_fact", star.school_totals_fact, [], [
+        ("school_year_id", star.school_year_dim), ("school_id", star.school_dim)])
     return failures
 
 

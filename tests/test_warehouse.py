@@ -85,3 +85,64 @@ def test_stable_keys_do_not_depend_on_other_rows(spark, odd):
                                        "district"), ["school_code", "name", "district"], "key")
     for r in again.collect():
         assert keys[(r["school_code"], r["name"], r["district"])] == r["key"]
+
+
+def _tiny_star(spark, fact_rows, totals_rows):
+    # Made-up ids and counts, just enough for every key to resolve or not.
+    from rollbook.plans.star import Star
+    years = spark.createDataFrame([(2016, "2016-2017")], "id long, name string")
+    schools = spark.createDataFrame([(1, "A", "North"), (2, "B", "North")],
+                                    "id long, name string, district string")
+    roles = spark.createDataFrame([(1, "Student"), (2, "Teacher")], "id long, name string")
+    cats = spark.createDataFrame([(1, "White"), (2, "Black")], "id long, name string")
+    fact = spark.createDataFrame(fact_rows, "school_year_id long, school_id long, "
+                                 "role_type_id long, demographic_id long, count long")
+    totals = spark.createDataFrame(totals_rows, "school_year_id long, school_id long, "
+                                   "total_teachers long, total_students long")
+    return Star(years, schools, roles, cats, fact, totals)
+
+
+def test_clean_star_passes_checks(spark):
+    star = _tiny_star(spark, [(2016, 1, 2, 1, 1), (2016, 2, 1, 2, 30)],
+                      [(2016, 1, 1, None), (2016, 2, None, 30)])
+    assert w.check_star(star) == []
+
+
+def test_checks_find_nulls_orphans_and_repeated_keys(spark):
+    star = _tiny_star(spark,
+                      [(2016, 1, 2, 1, None), (2016, 9, 1, 2, 30), (2016, 2, 1, None, 4)],
+                      [(2016, 1, 1, None), (2016, 1, 2, None), (2015, 2, None, 3)])
+    failures = w.check_star(star)
+    # The message names the first required column holding NULLs.
+    assert any(f.startswith("demographic_fact: NULL values") and "'demographic_id'" in f
+               for f in failures)
+    assert any(f.startswith("demographic_fact: school_id without dimension row") for f in failures)
+    # A NULL category id is both a NULL value and an orphan key.
+    assert any(f.startswith("demographic_fact: demographic_id without dimension row")
+               for f in failures)
+    assert any(f.startswith("school_totals_fact: repeated key") for f in failures)
+    assert any(f.startswith("school_totals_fact: school_year_id without dimension row")
+               for f in failures)
+    assert not any(f.startswith(("demographic_fact: role_type_id", "school_totals_fact: school_id"))
+                   for f in failures)
+
+
+def test_one_pass_counts_agree_with_separate_checks(spark):
+    from rollbook.operators.checks import (check_foreign_key, check_not_null,
+                                           fact_integrity_counts)
+    star = _tiny_star(spark,
+                      [(2016, 1, 2, 1, None), (2016, 9, 1, 2, 30), (None, 2, 1, None, 4),
+                       (2016, 9, 1, 2, 30)],
+                      [(2016, 1, 1, None)])
+    cols = ["school_year_id", "school_id", "demographic_id", "count"]
+    fks = [("school_year_id", star.school_year_dim, "id"), ("school_id", star.school_dim, "id"),
+           ("demographic_id", star.demographic_dim, "id")]
+    got = fact_integrity_counts(star.demographic_fact, cols, fks)
+    nulls = {r["column_name"]: r["violations"]
+             for r in check_not_null(star.demographic_fact, cols, "f").collect()}
+    assert got["rows"] == 4
+    for c in cols:
+        assert got[f"null:{c}"] == nulls.get(c, 0)
+    for key, dim, dim_key in fks:
+        assert got[f"orphan:{key}"] == check_foreign_key(star.demographic_fact, key, dim,
+                                                         dim_key).count()
