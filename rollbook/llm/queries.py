@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm.byte_pair import decode_ids, encode_texts, vocabulary_path
 from rollbook.llm.near_duplicates import near_duplicates
+from rollbook.llm.packing import pack_documents
 from rollbook.llm.repeats import remove_repeated_passages
 from rollbook.llm.stored import bound_batches
+from rollbook.llm.web_archives import read_archives, write_archives
+from rollbook.sources.warehouse import run_dir
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -25,3 +29,29 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_shingles", "component_id",
         F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"),
     )
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive all pages, then list the records as the archives have them."""
+    path = run_dir(spark, "corpus/archives")
+    write_archives(spark.read.parquet(f"{source_dir}/pages.parquet"), path)
+    return read_archives(spark, path, with_payload=False).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token counts and digests of every document's ids, and of the text decoded from them."""
+    vocabulary = vocabulary_path()
+    encoded = encode_texts(spark.read.parquet(f"{source_dir}/documents.parquet"), vocabulary)
+    ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return decode_ids(encoded, vocabulary).select(
+        F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sequence and the place in it that each piece of a document takes."""
+    documents = spark.read.parquet(f"{source_dir}/documents.parquet")
+    return pack_documents(documents, vocabulary_path(), with_ids=False).withColumnRenamed("id", "doc_id")
