@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.stored import bound_batches, stored
+from rollbook.llm.vectors import whole_runs
 from rollbook.llm.words import Words, find_words, mix, run_hashes, text_groups, window_hashes
 from rollbook.operators.linking import link_components
 
@@ -34,6 +35,7 @@ UNIVERSE = 1 << 20
 #: Five standard errors below the threshold: a pair that agrees on less cannot reach it.
 LEAST_AGREEMENT = 93
 BLOCK_ROWS = 512
+RUN = ["bucket", "low_block", "high_block"]
 
 _RANKS = np.random.default_rng(75).permutation(UNIVERSE).astype(np.uint32)
 _SHIFTED = np.lib.stride_tricks.sliding_window_view(
@@ -114,43 +116,24 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Plausible pairs across components within each run of equal (bucket, block pair).
-
-    Rows come sorted by these; a run has at most a few blocks' rows, so it fits in memory.
-    """
-    names = ["bucket", "low_block", "high_block"]
-    rest: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([rest, table]) if rest is not None else table
-        keys = np.stack([table.column(n).to_numpy() for n in names])
-        edges = np.flatnonzero((np.diff(keys) != 0).any(axis=0)) + 1
-        done = edges[-1] if len(edges) else 0
-        if done:
-            yield from _compare_runs(table.slice(0, done), edges[:-1])
-        rest = table.slice(done)
-    if rest is not None and len(rest):
-        yield from _compare_runs(rest, np.zeros(0, np.int64))
-
-
-def _compare_runs(table: pa.Table, edges: np.ndarray) -> Iterator[pa.RecordBatch]:
-    ids, parts, own, low, high = (
-        table.column(n).to_numpy() for n in ("id", "component", "block", "low_block", "high_block")
-    )
-    signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8)
-    signatures = signatures.reshape(-1, COORDINATES)
-    left, right = [], []
-    for a, b in zip([0, *edges], [*edges, len(ids)], strict=True):
-        for i in range(a, b - 1):
-            after = slice(i + 1, b)
-            other = parts[after] != parts[i]
-            if low[a] != high[a]:
-                other &= own[after] != own[i]
-            at = i + 1 + np.flatnonzero(other)
-            at = at[(signatures[at] == signatures[i]).sum(axis=1) >= LEAST_AGREEMENT]
-            left.append(np.full(len(at), ids[i]))
-            right.append(ids[at])
-    if left:
+    """Plausible pairs across components within each run of equal (bucket, block pair)."""
+    for table, bounds in whole_runs(batches, RUN):
+        ids, parts, own, low, high = (
+            table.column(n).to_numpy() for n in ("id", "component", "block", "low_block", "high_block")
+        )
+        signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8)
+        signatures = signatures.reshape(-1, COORDINATES)
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            for i in range(a, b - 1):
+                after = slice(i + 1, b)
+                other = parts[after] != parts[i]
+                if low[a] != high[a]:
+                    other &= own[after] != own[i]
+                at = i + 1 + np.flatnonzero(other)
+                at = at[(signatures[at] == signatures[i]).sum(axis=1) >= LEAST_AGREEMENT]
+                left.append(np.full(len(at), ids[i]))
+                right.append(ids[at])
         one, two = np.concatenate(left), np.concatenate(right)
         yield pa.RecordBatch.from_pydict({"id": np.minimum(one, two), "other": np.maximum(one, two)})
 
@@ -213,8 +196,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         .select("bucket", F.least("block", "with_block").alias("low_block"),
                 F.greatest("block", "with_block").alias("high_block"), "block", "id", "component", "signature")
     )
-    keys = ["bucket", "low_block", "high_block"]
-    crossing = dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
+    crossing = dealt.repartition(*RUN).sortWithinPartitions(*RUN).mapInArrow(
         _compare_blocks, "id long, other long")
     late = _verify(crossing, texts)
     edges = late.unionAll(found.select(F.col("node").alias("id"), F.col("component").alias("other")))

@@ -10,6 +10,8 @@ from rollbook.llm.near_duplicates import near_duplicates
 from rollbook.llm.packing import pack_documents
 from rollbook.llm.repeats import remove_repeated_passages
 from rollbook.llm.stored import bound_batches
+from rollbook.llm.vector_duplicates import vector_duplicates
+from rollbook.llm.vector_search import nearest_neighbours
 from rollbook.llm.web_archives import read_archives, write_archives
 from rollbook.sources.warehouse import run_dir
 
@@ -55,3 +57,19 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sequence and the place in it that each piece of a document takes."""
     documents = spark.read.parquet(f"{source_dir}/documents.parquet")
     return pack_documents(documents, vocabulary_path(), with_ids=False).withColumnRenamed("id", "doc_id")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    found = nearest_neighbours(vectors, is_query="vec_id % 100 = 0")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and group of each vector, and whether it is the one its group keeps."""
+    groups = vector_duplicates(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
+    return groups.select(
+        F.col("id").alias("vec_id"), "n_links", "component_id",
+        F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"),
+    )
