@@ -91,7 +91,7 @@ def _inflated(archive: memoryview) -> Iterator[Iterator[bytes]]:
                 raise DamagedArchive("the archive ends within a record")
             at += len(given)
             yield member.decompress(given, INFLATED_BYTES)
-            while member.unconsumed_tail:
+            while member.unconsumed_tail and not member.eof:
                 yield member.decompress(member.unconsumed_tail, INFLATED_BYTES)
         at -= len(member.unused_data)
 
