@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.byte_pair import decode_ids, encode_texts, vocabulary_path
 from rollbook.llm.near_duplicates import near_duplicates
 from rollbook.llm.packing import pack_documents
+from rollbook.llm.page_text import extract_main_text
 from rollbook.llm.repeats import remove_repeated_passages
+from rollbook.llm.secret_scan import scan_secrets
 from rollbook.llm.stored import bound_batches
+from rollbook.llm.toxicity import learn_toxicity, score_toxicity
 from rollbook.llm.vector_duplicates import vector_duplicates
 from rollbook.llm.vector_search import nearest_neighbours
 from rollbook.llm.web_archives import read_archives, write_archives
@@ -42,6 +45,37 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is held out of training, to measure accuracy on."""
+    documents = spark.read.parquet(f"{source_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet")
+    model = learn_toxicity(documents, labels.where(~is_held_out("doc_id")))
+    return score_toxicity(documents, model).select(
+        F.col("id").alias("doc_id"), is_held_out("id").alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans",
+    )
+
+
+def is_held_out(id_column: str) -> Column:
+    """Whether a document is kept out of training."""
+    return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extract_main_text(spark.read.parquet(f"{source_dir}/pages.parquet"))
+    return texts.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Candidates for credentials in all documents, as digests: a report must not repeat the credential."""
+    found = scan_secrets(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    return found.select(
+        F.col("id").alias("doc_id"), "path", "name", F.length("value").alias("n_chars"),
+        F.sha2("value", 256).alias("value_sha256"), "probability", "is_secret",
+    )
+
+
 def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids, and of the text decoded from them."""
     vocabulary = vocabulary_path()
