@@ -9,7 +9,7 @@ pairs. First each member meets one member of the bucket, drawn anew for every ba
 up in this way, however large their group. Only members of buckets that still hold several
 components are compared with each other, in blocks of bounded size, and only across components.
 There the signatures rule out pairs that cannot reach the threshold; the rest is verified on the
-full sets.
+full sets at once, so a block returns links that join components, never its pairs.
 """
 
 from __future__ import annotations
@@ -92,6 +92,19 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
+def unpacked(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """Shingle sets from their stored bytes."""
+    return [np.frombuffer(x.as_buffer(), np.uint64) for x in column]
+
+
+def similar(one: np.ndarray, two: np.ndarray) -> bool:
+    """Whether two sorted shingle sets reach the threshold."""
+    if 100 * min(len(one), len(two)) < THRESHOLD_PERCENT * max(len(one), len(two)):
+        return False
+    common = int((two[np.minimum(np.searchsorted(two, one), len(two) - 1)] == one).sum())
+    return 100 * common >= THRESHOLD_PERCENT * (len(one) + len(two) - common)
+
+
 def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose signatures agree often enough."""
     for batch in batches:
@@ -107,23 +120,21 @@ def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full sets reach the threshold."""
     for batch in batches:
-        keep = []
-        for one, two in zip(batch.column("shingles"), batch.column("other_shingles"), strict=True):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, two))
-            common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
-            keep.append(100 * common >= THRESHOLD_PERCENT * (len(a) + len(b) - common))
+        sets = zip(*(unpacked(batch.column(n)) for n in ("shingles", "other_shingles")), strict=True)
+        keep = [similar(one, two) for one, two in sets]
         yield batch.select(["id", "other"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Plausible pairs across components within each run of equal (bucket, block pair)."""
+    """Links that join components within each run of equal (bucket, block pair)."""
     for table, bounds in whole_runs(batches, RUN):
         ids, parts, own, low, high = (
             table.column(n).to_numpy() for n in ("id", "component", "block", "low_block", "high_block")
         )
         signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8)
         signatures = signatures.reshape(-1, COORDINATES)
-        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        sets, parts = unpacked(table.column("shingles")), parts.copy()
+        links: list[tuple[int, int]] = []
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             for i in range(a, b - 1):
                 after = slice(i + 1, b)
@@ -131,18 +142,25 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 if low[a] != high[a]:
                     other &= own[after] != own[i]
                 at = i + 1 + np.flatnonzero(other)
-                at = at[(signatures[at] == signatures[i]).sum(axis=1) >= LEAST_AGREEMENT]
-                left.append(np.full(len(at), ids[i]))
-                right.append(ids[at])
-        one, two = np.concatenate(left), np.concatenate(right)
-        yield pa.RecordBatch.from_pydict({"id": np.minimum(one, two), "other": np.maximum(one, two)})
+                for j in at[(signatures[at] == signatures[i]).sum(axis=1) >= LEAST_AGREEMENT]:
+                    if parts[i] != parts[j] and similar(sets[i], sets[j]):
+                        links.append((ids[i], ids[j]))
+                        own_run = parts[a:b]
+                        own_run[own_run == parts[j]] = parts[i]
+        one, two = np.array(links, np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_pydict({"id": one, "other": two})
+
+
+def _sets_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """Full shingle sets of the texts with these ids."""
+    wanted = ids.distinct().hint("shuffle_hash")
+    return stored(texts.join(wanted, "id").mapInArrow(_full_sets, "id long, shingles binary"), "near_sets")
 
 
 def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (id, other) whose full shingle sets reach the threshold."""
     pairs = stored(pairs.distinct(), "near_pairs")
-    wanted = pairs.select("id").unionAll(pairs.select("other")).distinct().hint("shuffle_hash")
-    sets = stored(texts.join(wanted, "id").mapInArrow(_full_sets, "id long, shingles binary"), "near_sets")
+    sets = _sets_of(pairs.select("id").unionAll(pairs.select("other")), texts)
     others = sets.select(F.col("id").alias("other"), F.col("shingles").alias("other_shingles"))
     return pairs.join(sets, "id").join(others, "other").mapInArrow(_confirmed, "id long, other long")
 
@@ -187,18 +205,18 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     ).withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("bucket").agg(
         F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    open_buckets = stored(placed.join(mixed.select("bucket"), "bucket"), "near_open_buckets")
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     dealt = (
-        placed.join(mixed.select("bucket"), "bucket")
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-        .join(signatures, "id")
+        open_buckets.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+        .join(signatures, "id").join(_sets_of(open_buckets.select("id"), texts), "id")
         .withColumn("with_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("bucket", F.least("block", "with_block").alias("low_block"),
-                F.greatest("block", "with_block").alias("high_block"), "block", "id", "component", "signature")
+                F.greatest("block", "with_block").alias("high_block"), "block", "id", "component",
+                "signature", "shingles")
     )
-    crossing = dealt.repartition(*RUN).sortWithinPartitions(*RUN).mapInArrow(
+    late = dealt.repartition(*RUN).sortWithinPartitions(*RUN).mapInArrow(
         _compare_blocks, "id long, other long")
-    late = _verify(crossing, texts)
     edges = late.unionAll(found.select(F.col("node").alias("id"), F.col("component").alias("other")))
     components = link_components(edges, "id", "other")
 
