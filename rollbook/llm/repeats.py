@@ -48,8 +48,8 @@ def _windows_and_anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarra
 
 def _anchors(size: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in text_groups(batches):
-            _, anchors, bounds = _windows_and_anchors(find_words(group.column("text")), size)
+        for group in text_groups(batches, "body"):
+            _, anchors, bounds = _windows_and_anchors(find_words(group.column("body")), size)
             own = [np.unique(anchors[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             ids = group.column("id").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
@@ -65,8 +65,8 @@ def _anchors(size: int):
 
 def _shared_windows(size: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in text_groups(batches):
-            hashes, anchors, bounds = _windows_and_anchors(find_words(group.column("text")), size)
+        for group in text_groups(batches, "body"):
+            hashes, anchors, bounds = _windows_and_anchors(find_words(group.column("body")), size)
             ids = group.column("id").to_numpy(zero_copy_only=False)
             shared = group.column("anchors")
             at = np.concatenate(
@@ -113,14 +113,14 @@ def greedy_factors(
 
 def _parse(size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in text_groups(batches):
-            words = find_words(group.column("text"))
+        for group in text_groups(batches, "body"):
+            words = find_words(group.column("body"))
             hashes, bounds = window_hashes(words, size)
             texts, removed, factors = [], [], []
-            text_ends = np.cumsum([len((t.as_py() or "").encode()) for t in group.column("text")])
+            text_ends = np.cumsum([len((t.as_py() or "").encode()) for t in group.column("body")])
             for i, matches in enumerate(group.column("matches")):
                 own: list[dict] = []
-                text = group.column("text")[i].as_py()
+                text = group.column("body")[i].as_py()
                 gone = np.zeros(words.first[i + 1] - words.first[i], bool)
                 if matches.is_valid and len(matches.values):
                     rows = matches.values
@@ -156,7 +156,7 @@ def _parse(size: int):
             out = {
                 name: group.column(name)
                 for name in group.schema.names
-                if name not in ("text", "matches")
+                if name not in ("body", "matches")
             }
             out["text"] = pa.array(texts, pa.string())
             out["n_words"] = pa.array(np.diff(words.first), pa.int64())
@@ -193,9 +193,10 @@ def remove_repeated_passages(
     its text and serves no other as reference. Rows with the same id never cut one another.
     """
     given = documents.select(
-        F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")
+        F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("body")
     )
-    anchors = given.where("id is not null").mapInArrow(_anchors(window_words), "id long, anchor long")
+    known = given.where("id is not null")
+    anchors = known.mapInArrow(_anchors(window_words), "id long, anchor long")
     shared = (
         anchors.groupBy("anchor")
         .agg(F.min("id").alias("least"), F.max("id").alias("most"))
@@ -203,7 +204,7 @@ def remove_repeated_passages(
         .select("anchor")
     )
     by_document = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    windows = given.join(by_document, "id").mapInArrow(
+    windows = known.join(by_document, "id").mapInArrow(
         _shared_windows(window_words), "window long, id long, start int"
     )
     index = (
@@ -219,7 +220,9 @@ def remove_repeated_passages(
         .groupBy("id")
         .agg(F.collect_list(F.struct("window", "ref_id", "ref_start")).alias("matches"))
     )
-    return given.join(matches, "id", "left").mapInArrow(
+    # Both joins of the known texts deal them out by id, so Spark shuffles them once.
+    without_id = given.where("id is null").withColumn("matches", F.lit(None).cast(matches.schema["matches"].dataType))
+    return known.join(matches, "id", "left").unionAll(without_id).mapInArrow(
         _parse(window_words),
         f"id long, text string, n_words long, n_removed long, factors {FACTOR_TYPE}",
     )
