@@ -68,22 +68,25 @@ def _shared_windows(size: int):
         for group in text_groups(batches, "body"):
             hashes, anchors, bounds = _windows_and_anchors(find_words(group.column("body")), size)
             ids = group.column("id").to_numpy(zero_copy_only=False)
-            shared = group.column("anchors")
-            at = np.concatenate(
-                [np.zeros(0, np.int64)]
-                + [
-                    a + np.flatnonzero(np.isin(anchors[a:b], shared[i].values.to_numpy().view(np.uint64)))
+
+            def among(column: str) -> np.ndarray:
+                """Windows whose anchor is in their document's list."""
+                listed = group.column(column)
+                return np.concatenate([np.zeros(0, bool)] + [
+                    np.isin(anchors[a:b], listed[i].values.to_numpy().view(np.uint64))
                     for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True))
-                ]
-            )
+                ])
+
+            at = np.flatnonzero(among("anchors"))
             document = np.searchsorted(bounds, at, side="right") - 1
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(hashes[at].view(np.int64)),
                     pa.array(ids[document], pa.int64()),
                     pa.array((at - bounds[document]).astype(np.int32)),
+                    pa.array(among("later_anchors")[at]),
                 ],
-                ["window", "id", "start"],
+                ["window", "id", "start", "is_later"],
             )
 
     return find
@@ -201,11 +204,14 @@ def remove_repeated_passages(
         anchors.groupBy("anchor")
         .agg(F.min("id").alias("least"), F.max("id").alias("most"))
         .where("least < most")
-        .select("anchor")
+        .select("anchor", "least")
+    )
+    by_document = anchors.join(shared, "anchor").groupBy("id").agg(
+        F.collect_list("anchor").alias("anchors"),
+        F.collect_list(F.when(F.col("least") < F.col("id"), F.col("anchor"))).alias("later_anchors"),
     )
-    by_document = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     windows = known.join(by_document, "id").mapInArrow(
-        _shared_windows(window_words), "window long, id long, start int"
+        _shared_windows(window_words), "window long, id long, start int, is_later boolean"
     )
     index = (
         windows.groupBy("window")
@@ -214,7 +220,7 @@ def remove_repeated_passages(
         .select("window", F.col("first.id").alias("ref_id"), F.col("first.start").alias("ref_start"))
     )
     matches = (
-        windows.select("window", "id")
+        windows.where("is_later").select("window", "id")  # no smaller id has the anchors of the others
         .join(index, "window")
         .where("ref_id < id")
         .groupBy("id")
