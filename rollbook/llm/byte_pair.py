@@ -146,7 +146,7 @@ def codec(path: str) -> BytePairCodec:
 @lru_cache(maxsize=2)
 def compiled_codec(path: str) -> tiktoken.Encoding:
     """The same vocabulary in a compiled encoder, for jobs that only need the ids."""
-    own = codec(path)
+    own = BytePairCodec(path)  # not kept
     special = own.special
     ranks = {word: number for number, word in enumerate(own.words) if number not in special.values()}
     return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)

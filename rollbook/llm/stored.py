@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources.warehouse import run_dir
 
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 8 << 20
 
 
 def stored(table: DataFrame, kind: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 #: Texts are taken in groups of about so many bytes; a longer text forms a group of its own.
-GROUP_BYTES = 1 << 21
+GROUP_BYTES = 1 << 20
 
 _RANDOM = np.random.default_rng(20_240_229)
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
