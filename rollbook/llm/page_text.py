@@ -264,6 +264,6 @@ def extract_main_text(
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_column), F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
     given = pages.select(
         F.col(id_column).cast("long").alias("page"), F.col(url_column).alias("url"), host.alias("host"), F.col(html_column).alias("text"))
-    templates = deduce_templates(given.select("page", "host", "text"))
+    templates = stored(deduce_templates(given.select("page", "host", "text")), "page_templates")
     return given.join(templates, "host", "left").select("page", "url", "text", "main", "menus", "fixed").mapInArrow(
         _extract, "id long, url string, text string")
