@@ -143,7 +143,8 @@ def scan_secrets(
         F.col(id_column).cast("long").alias("id"), F.col(path_column).cast("string").alias("path"), F.col(text_column).alias("text"))
     words = stored(dictionary(texts), "dictionary")
     forest = fit_forest(example_findings(documents.sparkSession) if labelled is None else labelled, words)
-    scored = forest.transform(with_features(with_coverage(find_candidates(texts), words)))
+    candidates = stored(find_candidates(texts), "secret_candidates")
+    scored = forest.transform(with_features(with_coverage(candidates, words)))
     probability = vector_to_array("probability")[1]
     return scored.select("id", "path", "name", "value", probability.alias("probability"), (probability >= 0.5).alias("is_secret"))
 
