@@ -11,14 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+WHITE_SPACE = " \t\n\r\f\v"
+
+
 def conform_code(col: Column | str) -> Column:
     """Right-trim spaces and upper-case (Unicode); NULL stays NULL, blank becomes ''."""
     return F.upper(F.rtrim(_col(col)))
 
 
 def trim_label(col: Column | str) -> Column:
-    """Remove surrounding spaces from a label such as a school year."""
-    return F.trim(_col(col))
+    """Remove surrounding white space from a label such as a school year."""
+    return F.btrim(_col(col), F.lit(WHITE_SPACE))
 
 
 def district_key(col: Column | str) -> Column:
@@ -32,13 +35,14 @@ def parse_school_code(col: Column | str) -> Column:
     Spreadsheets force numbers to text with a leading ``=`` and optional
     enclosing quotes, so ``="02345"``, ``=2345``, ``002345`` and ``2345`` all
     denote building 2345.  One leading ``=`` is removed, then one pair of
-    enclosing double quotes; what remains must be a base-10 integer, else the
-    result is NULL (callers quarantine such rows).
+    enclosing double quotes; what remains must be a base-10 integer that fits a
+    bigint, padded with any number of zeros, else the result is NULL (callers
+    quarantine such rows).
     """
     c = _col(col)
     no_eq = F.regexp_replace(c, r"^=", "")
     unquoted = F.regexp_replace(no_eq, r'^"(.*)"$', "$1")
-    return F.when(unquoted.rlike(r"^[+-]?[0-9]{1,18}$"), unquoted.try_cast("bigint"))
+    return F.when(unquoted.rlike(r"^[+-]?[0-9]+$"), unquoted.try_cast("bigint"))
 
 
 def _col(col: Column | str) -> Column:

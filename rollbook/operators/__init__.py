@@ -13,20 +13,18 @@ from rollbook.operators.keys import (
     with_row_ids,
     with_stable_key,
 )
-from rollbook.operators.lookup import bounded_broadcast, bounded_collect, dimension_lookup
+from rollbook.operators.lookup import bounded_collect
 from rollbook.operators.reshape import (
-    distinct_entities,
     distinct_headcount,
-    explode_letters,
     fact_union,
     mapped_unpivot,
 )
 from rollbook.operators.upsert import column_upsert
 
 __all__ = [
-    "assert_no_collisions", "bounded_broadcast", "bounded_collect", "check_foreign_key",
+    "assert_no_collisions", "bounded_collect", "check_foreign_key",
     "check_max_length", "check_not_null", "check_unique", "column_upsert",
-    "dimension_lookup", "distinct_entities", "distinct_headcount", "explode_letters",
+    "distinct_headcount",
     "fact_union", "key_collisions", "mapped_unpivot", "stable_key", "with_row_ids",
     "with_stable_key",
 ]

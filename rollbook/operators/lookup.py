@@ -1,32 +1,8 @@
-"""Dimension lookups and size-checked broadcasting."""
+"""Small lookup tables that shape a plan."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def dimension_lookup(df: DataFrame, dim: DataFrame, key: str, dim_key: str,
-                     how: str = "inner") -> DataFrame:
-    """Equi-join rows to a dimension; an inner join drops rows with no match and a
-    key held by k dimension rows yields k copies (the dimension is not deduplicated).
-
-    No broadcast hint is forced: Spark broadcasts the dimension when its
-    estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` (and
-    adaptive execution re-checks the runtime size), and falls back to a
-    shuffle join beyond it.
-    """
-    return df.join(dim, df[key] == dim[dim_key], how)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast-hint ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the frame
-    is returned unchanged and Spark picks a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def bounded_collect(df: DataFrame, max_rows: int) -> list:

@@ -23,29 +23,6 @@ def mapped_unpivot(df: DataFrame, ids: Sequence[str], column_to_code: Sequence[t
     return df.unpivot(list(ids), values, code_col, value_col)
 
 
-def explode_letters(df: DataFrame, col: str, out: str = "code") -> DataFrame:
-    """One row per distinct character of a multi-valued one-letter code string.
-
-    'WA' gives W and A, 'WW' gives W once, NULL and '' give no row.  Codes are
-    one character wide (the star schema declares them so), which turns the
-    containment match into an equi-join on the exploded letter.
-    """
-    letters = F.array_distinct(F.split(F.col(col), ""))
-    return (df.withColumn(out, F.explode(letters))
-              .filter(F.col(out) != ""))
-
-
-def distinct_entities(df: DataFrame, keys: Sequence[str], attr: str | None = None) -> DataFrame:
-    """Collapse rows to distinct (keys, attr); NULLs compare equal.
-
-    Used to turn assignment rows into people before counting: Spark plans it as
-    a partial aggregate on each map task, so repeated assignments are merged
-    before the shuffle.
-    """
-    cols = list(keys) + ([attr] if attr else [])
-    return df.select(*cols).distinct()
-
-
 def distinct_headcount(df: DataFrame, group: Sequence[str], identity: Sequence[str],
                        out: str = "headcount") -> DataFrame:
     """Number of distinct identities per group, NULLs in the identity compared equal.

@@ -161,7 +161,8 @@ def demographic_fact(spark: SparkSession, source_dir: str, output: str | None =
         quarantine_output or base + "_quarantine")
     fact = label_facts(b.demographic_fact, b.star())
     fact.write.mode("overwrite").partitionBy("school_year").parquet(base)
-    return spark.read.parquet(base).select(*fact.columns)
+    # A partitioned table without rows has no files to take a schema from.
+    return spark.read.schema(fact.schema).parquet(base).select(*fact.columns)
 
 
 def school_totals_fact(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
@@ -180,17 +181,17 @@ def _named_view(df: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
 
 
 def category_counts_by_school(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Category counts per year, school, role and category (view demographics_by_school)."""
+    """Category counts per year, school, role and category (view category_counts_by_school)."""
     star = _builder(spark, source_dir).star()
-    return _named_view(views.category_counts_by_school(star), "demographics_by_school",
+    return _named_view(views.category_counts_by_school(star), "category_counts_by_school",
                        ["school_year", "school_id", "school_code", "district", "school",
                         "role", "type", "demographic", "demographic_count"])
 
 
 def category_counts_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Category counts per year, district, role and category (view demographics_by_district)."""
+    """Category counts per year, district, role and category (view category_counts_by_district)."""
     star = _builder(spark, source_dir).star()
-    return _named_view(views.category_counts_by_district(star), "demographics_by_district",
+    return _named_view(views.category_counts_by_district(star), "category_counts_by_district",
                        ["school_year", "district", "role", "type", "demographic",
                         "demographic_count"])
 
@@ -214,14 +215,14 @@ def category_shares_by_school(spark: SparkSession, source_dir: str) -> DataFrame
     """School category counts with shares of the school's role total."""
     star = _builder(spark, source_dir).star()
     df = views.category_shares_by_school(star)
-    return _named_view(df, "summary_demographics_by_school", df.columns)
+    return _named_view(df, "category_shares_by_school", df.columns)
 
 
 def category_shares_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
     """District category counts with shares of the district's role total."""
     star = _builder(spark, source_dir).star()
     df = views.category_shares_by_district(star)
-    return _named_view(df, "summary_demographics_by_district", df.columns)
+    return _named_view(df, "category_shares_by_district", df.columns)
 
 
 def state_category_shares(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -244,7 +245,8 @@ def _save_report(spark: SparkSession, df: DataFrame, kind: str, output: str | No
     path = output or run_dir(spark, kind)
     report_export(df, path)
     return (spark.read.schema(df.schema).option("header", "true").option("quote", '"')
-            .option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
+            .option("escape", '"').option("multiLine", "true").option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 

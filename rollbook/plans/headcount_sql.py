@@ -23,7 +23,7 @@ dir_raw AS (
 dir AS (
   SELECT row_number() OVER () AS sid, school_name, district,
          CAST(code_text AS BIGINT) AS school_code
-  FROM dir_raw WHERE regexp_full_match(code_text, '[+-]?[0-9]{1,18}')),
+  FROM dir_raw WHERE regexp_full_match(code_text, '[+-]?[0-9]+')),
 p AS (
   SELECT trim(SchoolYear) AS school_year, upper(rtrim(LastName)) AS last_name,
          upper(rtrim(cert)) AS cert, bldgn, droot, upper(rtrim(race)) AS race,

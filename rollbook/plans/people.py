@@ -118,7 +118,8 @@ def teacher_exit_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     A logistic regression is trained on every labelled year-to-year transition
     except the latest, which is held out to measure accuracy; every teacher
     year is then scored.  Columns: school_year, last_name, cert, exit_risk,
-    exited (NULL where the next year is not yet known) and split.
+    exited (NULL where the next year is not yet known) and split.  Without a
+    transition to train on, exit_risk is NULL.
     """
     data = teacher_years(spark, source_dir).cache()
     labelled_years = data.filter(F.col("exited").isNotNull()).agg(
@@ -128,8 +129,9 @@ def teacher_exit_risk(spark: SparkSession, source_dir: str) -> DataFrame:
               .otherwise(F.lit("train")))
     data = data.withColumn("split", split)
     train = data.filter(F.col("split") == "train")
-    if train.limit(1).count() == 0:
-        train = data.filter(F.col("split") == "holdout")
+    if train.isEmpty():
+        return data.select("school_year", "last_name", "cert",
+                           F.lit(None).cast("double").alias("exit_risk"), "exited", "split")
     model = Pipeline(stages=[
         VectorAssembler(inputCols=EXIT_FEATURES, outputCol="features"),
         LogisticRegression(labelCol="exited", featuresCol="features", maxIter=50, regParam=0.01),

@@ -52,7 +52,7 @@ SELECT * FROM (
          CAST(count(*) AS BIGINT) AS violations, min(SchoolCode) AS example
   FROM school_directory
   WHERE NOT regexp_full_match(
-      regexp_replace(regexp_replace(SchoolCode, '^=', ''), '^"(.*)"$', '\\1'), '[+-]?[0-9]{1,18}')
+      regexp_replace(regexp_replace(SchoolCode, '^=', ''), '^"(.*)"$', '\\1'), '[+-]?[0-9]+')
   UNION ALL
   SELECT 'school_directory', 'SchoolName', 'too_long', CAST(count(*) AS BIGINT), min(school_name)
   FROM dir WHERE length(school_name) > 50

@@ -155,13 +155,13 @@ def state_category_shares(star: Star) -> DataFrame:
 def register_views(star: Star, prefix: str = "") -> dict[str, DataFrame]:
     """Register the six report views as temporary views for SQL users."""
     views = {
-        "demographics_by_school": category_counts_by_school(star).drop("school_year_id"),
-        "demographics_by_district": category_counts_by_district(star).drop(
+        "category_counts_by_school": category_counts_by_school(star).drop("school_year_id"),
+        "category_counts_by_district": category_counts_by_district(star).drop(
             "school_year_id", "district_key"),
         "school_counts": school_counts(star).drop("school_year_id"),
         "district_counts": district_counts(star).drop("school_year_id", "district_key"),
-        "summary_demographics_by_school": category_shares_by_school(star),
-        "summary_demographics_by_district": category_shares_by_district(star),
+        "category_shares_by_school": category_shares_by_school(star),
+        "category_shares_by_district": category_shares_by_district(star),
     }
     for name, df in views.items():
         df.createOrReplaceTempView(prefix + name)

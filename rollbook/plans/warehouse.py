@@ -8,9 +8,10 @@ as a staging table of the build, so the staff table is scanned once and the
 facts and totals derive from the stored distinct (this also cuts the plan
 lineage).
 
-Facts are partitioned by school year id, so a year can be replaced on its
-own (dynamic partition overwrite) and readers filtering by year read only
-that year's files.
+Facts are partitioned by school year id, so readers filtering by year read
+only that year's files.  A year reload and a refresh also write a new build,
+with the rows they leave alone copied from the published one.  Readers never
+meet a half-written year, and a stopped run is simply repeated.
 """
 
 from __future__ import annotations
@@ -45,6 +46,13 @@ from rollbook.sources.warehouse import Warehouse, run_dir
 
 DIMENSIONS = ("school_year_dim", "school_dim", "role_type_dim", "demographic_dim")
 FACTS = ("demographic_fact", "school_totals_fact")
+# A partitioned fact without rows has no files to take a schema from.
+FACT_SCHEMAS = {
+    "demographic_fact": "school_id long, role_type_id long, demographic_id long, count long, "
+                        "school_year_id long",
+    "school_totals_fact": "school_id long, total_teachers long, total_students long, "
+                          "school_year_id long",
+}
 DEFAULT_CUT = "2018-06-01 00:00:00"
 
 
@@ -102,16 +110,25 @@ def check_star(star: Star) -> list[str]:
     return failures
 
 
+def read_table(spark: SparkSession, build: str, name: str) -> DataFrame:
+    """One stored table of a build folder."""
+    reader = spark.read.schema(FACT_SCHEMAS[name]) if name in FACT_SCHEMAS else spark.read
+    return reader.parquet(f"{build}/{name}")
+
+
 def read_star(spark: SparkSession, build: str) -> Star:
     """The stored star of a build folder."""
-    def t(name):
-        return spark.read.parquet(f"{build}/{name}")
+    return Star(*(read_table(spark, build, name) for name in DIMENSIONS + FACTS))
 
-    fact = t("demographic_fact").withColumn("school_year_id", F.col("school_year_id").cast("long"))
-    totals = t("school_totals_fact").withColumn("school_year_id",
-                                                F.col("school_year_id").cast("long"))
-    return Star(t("school_year_dim"), t("school_dim"), t("role_type_dim"), t("demographic_dim"),
-                fact, totals)
+
+def write_next_build(wh: Warehouse, stored: Star, facts: dict[str, DataFrame]) -> str:
+    """Write a build with the stored dimensions and new facts; returns its folder, not yet published."""
+    build = wh.new_build()
+    for name in DIMENSIONS:
+        wh.write(getattr(stored, name), build, name)
+    for name, df in facts.items():
+        wh.write(df, build, name, partition_by=["school_year_id"])
+    return build
 
 
 def write_build(b: StarBuilder, wh: Warehouse, build: str) -> dict[str, int]:
@@ -141,15 +158,23 @@ def write_build(b: StarBuilder, wh: Warehouse, build: str) -> dict[str, int]:
                       F.to_json(F.struct("school_year_id", "school_id", "code", "count"))
                       .alias("row"))))
     wh.write(quarantine, build, "quarantine")
-    counts = {name: wh.read(build, name).count() for name in DIMENSIONS + FACTS}
+    counts = {name: read_table(spark, build, name).count() for name in DIMENSIONS + FACTS}
     counts["quarantine"] = wh.read(build, "quarantine").count()
     return counts
 
 
+def _latest_extraction(staff: DataFrame) -> str | None:
+    top = staff.agg(F.max("extracted_at").alias("m")).first()["m"]
+    return top and top.strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
 def rebuild(spark: SparkSession, source_dir: str, root: str | None = None,
             sources: HeadcountSources | None = None, mark: str | None = None
             ) -> tuple[str, dict[str, int]]:
-    """Build, check and publish a new star; returns (build folder, row counts)."""
+    """Build, check and publish a new star; returns (build folder, row counts).
+
+    ``mark`` is the high mark to publish, by default the latest extraction among the staff rows.
+    """
     wh = Warehouse(spark, root)
     src = sources or HeadcountSources(spark, source_dir)
     b = StarBuilder(src)
@@ -158,7 +183,7 @@ def rebuild(spark: SparkSession, source_dir: str, root: str | None = None,
     failures = check_star(read_star(spark, build))
     if failures:
         raise BuildCheckError("; ".join(failures))
-    wh.publish(build, counts, kind="rebuild", high_mark=mark)
+    wh.publish(build, counts, kind="rebuild", high_mark=mark or _latest_extraction(src.personnel))
     views.register_views(read_star(spark, build))
     return build, counts
 
@@ -171,12 +196,11 @@ def rebuild_warehouse(spark: SparkSession, source_dir: str, root: str | None = N
 
 # ---------------------------------------------------------------- one year
 
-def replace_year(b: StarBuilder, build: str, year: str) -> None:
-    """Replace ``year`` in the stored facts of ``build`` by the facts of ``b``'s sources.
+def replace_year(b: StarBuilder, wh: Warehouse, build: str, year: str) -> str:
+    """Publish a build like ``build`` whose facts of ``year`` come from ``b``'s sources.
 
-    Only the year's partitions are rewritten (dynamic partition overwrite);
-    other years' files are not touched.  Recomputing from the raw rows makes a
-    stopped reload safe to run again.
+    If the sources hold nothing for the year, the new build has no facts for it.
+    Returns the new build's folder.
     """
     spark = b.src.spark
     stored = read_star(spark, build)
@@ -184,11 +208,12 @@ def replace_year(b: StarBuilder, build: str, year: str) -> None:
     b.roles, b.categories = stored.role_type_dim, stored.demographic_dim
     year_id = stored.school_year_dim.filter(F.col("name") == year).select(
         F.col("id").alias("school_year_id"))
-    for name, df in (("demographic_fact", b.demographic_fact),
-                     ("school_totals_fact", b.school_totals_fact)):
-        (df.join(year_id, "school_year_id", "left_semi")
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("school_year_id").parquet(f"{build}/{name}"))
+    facts = {name: getattr(stored, name).join(year_id, "school_year_id", "left_anti").unionByName(
+                 getattr(b, name).join(year_id, "school_year_id", "left_semi")) for name in FACTS}
+    new_build = write_next_build(wh, stored, facts)
+    wh.publish(new_build, {name: read_table(spark, new_build, name).count() for name in FACTS},
+               kind="reload", high_mark=wh.current_mark())
+    return new_build
 
 
 def reload_school_year(spark: SparkSession, source_dir: str, cut: str = DEFAULT_CUT,
@@ -199,8 +224,9 @@ def reload_school_year(spark: SparkSession, source_dir: str, cut: str = DEFAULT_
     """
     cut_ts = F.lit(cut).cast("timestamp")
     early = HeadcountSources(spark, source_dir, staff_filter=F.col("extracted_at") <= cut_ts)
-    build, _ = rebuild(spark, source_dir, root, sources=early)
-    replace_year(StarBuilder(HeadcountSources(spark, source_dir)), build, year)
+    build, _ = rebuild(spark, source_dir, root, sources=early, mark=cut)
+    build = replace_year(StarBuilder(HeadcountSources(spark, source_dir)), Warehouse(spark, root),
+                         build, year)
     star = read_star(spark, build)
     return label_facts(star.demographic_fact, star)
 
@@ -229,8 +255,8 @@ def refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> tu
 
     Teacher facts and totals are recomputed from the raw rows for every
     (year, building) touched by the new rows and replace the stored rows of
-    those keys; only the touched years' partitions are rewritten.  The new
-    high mark is published last, so a failed run is simply run again.
+    those keys in a new build.  It is published last, with the new high mark,
+    so a failed run is simply run again.
     Returns (build folder, new high mark).
     """
     wh = Warehouse(spark, root)
@@ -264,24 +290,16 @@ def refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> tu
     new_teacher_totals = attach_school(
         teacher_totals_by_building(teachers, from_attributes=False), stored.school_dim)
     key_cols = ["school_year_id", "school_id"]
-    touched_years = keys.select("school_year_id").distinct()
     teacher_role = F.col("role_type_id") == F.lit(2)
-    old_facts = stored.demographic_fact.join(touched_years, "school_year_id", "left_semi")
+    old_facts = stored.demographic_fact
     kept_facts = old_facts.join(keys, key_cols, "left_anti").unionByName(
         old_facts.filter(~teacher_role).join(keys, key_cols, "left_semi"))
     facts = kept_facts.unionByName(new_facts.select(*stored.demographic_fact.columns))
-    old_totals = stored.school_totals_fact.join(touched_years, "school_year_id", "left_semi")
-    totals = column_upsert(old_totals, new_teacher_totals, key_cols, ["total_teachers"])
-    staging = f"{build}/_staging/refresh-{new_mark.replace(' ', 'T').replace(':', '')}"
-    facts.write.mode("overwrite").parquet(staging + "/demographic_fact")
-    totals.write.mode("overwrite").parquet(staging + "/school_totals_fact")
-    for name in FACTS:
-        (spark.read.parquet(f"{staging}/{name}")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("school_year_id").parquet(f"{build}/{name}"))
-    counts = {name: spark.read.parquet(f"{build}/{name}").count() for name in FACTS}
-    wh.publish(build, counts, kind="refresh", high_mark=new_mark)
-    return build, new_mark
+    totals = column_upsert(stored.school_totals_fact, new_teacher_totals, key_cols, ["total_teachers"])
+    new_build = write_next_build(wh, stored, {"demographic_fact": facts, "school_totals_fact": totals})
+    counts = {name: read_table(spark, new_build, name).count() for name in FACTS}
+    wh.publish(new_build, counts, kind="refresh", high_mark=new_mark)
+    return new_build, new_mark
 
 
 def incremental_star_refresh(spark: SparkSession, source_dir: str, cut: str = DEFAULT_CUT,

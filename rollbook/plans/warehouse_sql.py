@@ -17,7 +17,7 @@ UNION ALL SELECT 'school_totals_fact', CAST(count(*) AS BIGINT) FROM totals
 UNION ALL SELECT 'quarantine', CAST(
     (SELECT count(*) FROM stu_f WHERE count IS NULL OR demographic IS NULL)
   + (SELECT count(*) FROM dir_raw
-     WHERE NOT regexp_full_match(code_text, '[+-]?[0-9]{1,18}')) AS BIGINT)
+     WHERE NOT regexp_full_match(code_text, '[+-]?[0-9]+')) AS BIGINT)
 """
 
 # Facts of a build from staff rows extracted up to 2018-06-01, with 2016-2017

@@ -29,9 +29,6 @@ SPLIT_BYTES = 256 * 1024 * 1024
 # Raw input bytes per initial shuffle partition: column pruning, the teacher duty filter and
 # map-side combining shrink what a build shuffles far below its raw input.
 INPUT_BYTES_PER_SHUFFLE_PARTITION = 2 * 1024 ** 3
-# Upper bound on initial shuffle partitions; beyond it, per-partition bookkeeping of every
-# map task outweighs finer partitions.
-MAX_SHUFFLE_PARTITIONS = 50_000
 
 
 def cluster_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
@@ -46,7 +43,7 @@ def cluster_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
     if input_bytes < 0 or total_cores < 1:
         raise ValueError("input_bytes must be >= 0 and total_cores >= 1")
     by_size = math.ceil(input_bytes / INPUT_BYTES_PER_SHUFFLE_PARTITION)
-    partitions = min(max(2 * total_cores, by_size), max(MAX_SHUFFLE_PARTITIONS, 2 * total_cores))
+    partitions = max(2 * total_cores, by_size)
     return {
         "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
         "spark.sql.shuffle.partitions": str(partitions),

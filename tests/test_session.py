@@ -2,14 +2,14 @@
 
 import pytest
 
-from rollbook.session import MAX_SHUFFLE_PARTITIONS, cluster_settings
+from rollbook.session import cluster_settings
 
 TB = 1024 ** 4
 
 
-def test_large_input_is_capped():
+def test_large_input_keeps_partitions_small():
     conf = cluster_settings(100 * TB, 8000)
-    assert int(conf["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    assert int(conf["spark.sql.shuffle.partitions"]) == 51_200
     assert int(conf["spark.sql.files.maxPartitionBytes"]) == 256 * 1024 ** 2
 
 
@@ -22,7 +22,7 @@ def test_small_input_keeps_two_waves():
     assert cluster_settings(0, 16)["spark.sql.shuffle.partitions"] == "32"
 
 
-def test_many_cores_beyond_cap_still_get_two_waves():
+def test_many_cores_get_two_waves():
     assert cluster_settings(TB, 40_000)["spark.sql.shuffle.partitions"] == "80000"
 
 

@@ -39,7 +39,7 @@ def test_rebuild_is_repeatable_and_publishes_last(spark, odd):
         b = _stored(spark, second, table)
         assert_same_rows(a, b)
     assert Warehouse(spark, root).current_build() == second
-    assert spark.table("summary_demographics_by_district").count() > 0
+    assert spark.table("category_shares_by_district").count() > 0
 
 
 def test_failed_build_is_not_published(spark, odd, monkeypatch):
@@ -55,10 +55,27 @@ def test_reload_twice_changes_nothing(spark, odd):
     root = run_dir(spark, "test-reload")
     build, _ = w.rebuild(spark, odd, root)
     full = StarBuilder(HeadcountSources(spark, odd))
-    w.replace_year(full, build, "2016-2017")
-    once = _stored(spark, build, "demographic_fact")
-    w.replace_year(StarBuilder(HeadcountSources(spark, odd)), build, "2016-2017")
-    assert_same_rows(_stored(spark, build, "demographic_fact"), once)
+    wh = Warehouse(spark, root)
+    second = w.replace_year(full, wh, build, "2016-2017")
+    third = w.replace_year(StarBuilder(HeadcountSources(spark, odd)), wh, second, "2016-2017")
+    assert_same_rows(_stored(spark, third, "demographic_fact"), _stored(spark, second, "demographic_fact"))
+    assert wh.current_build() == third
+
+
+def test_reload_clears_a_year_without_rows(spark, odd):
+    root = run_dir(spark, "test-empty-year")
+    build, _ = w.rebuild(spark, odd, root)
+    nothing = StarBuilder(HeadcountSources(spark, odd, staff_filter=F.lit(False)))
+    nothing.student_candidates = nothing.student_candidates.limit(0)
+    star = w.read_star(spark, w.replace_year(nothing, Warehouse(spark, root), build, "2016-2017"))
+    assert {r[0] for r in star.demographic_fact.select("school_year_id").distinct().collect()} == {2015, 2017}
+
+
+def test_refresh_after_a_plain_rebuild_finds_nothing_new(spark, odd):
+    root = run_dir(spark, "test-mark")
+    build, _ = w.rebuild(spark, odd, root)
+    assert Warehouse(spark, root).current_mark() is not None
+    assert w.refresh(spark, odd, root)[0] == build
 
 
 def test_refresh_again_changes_nothing(spark, odd):
