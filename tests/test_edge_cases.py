@@ -15,7 +15,8 @@ from rollbook.plans import analytics as j
 from rollbook.plans import headcount as h
 from rollbook.plans.inputs import HeadcountSources
 from rollbook.plans.star import StarBuilder
-from rollbook.plans.warehouse import student_totals_upsert
+from rollbook.plans.people import teacher_exit_risk
+from rollbook.plans.warehouse import rebuild_warehouse, student_totals_upsert
 from rollbook.operators.upsert import column_upsert
 from rollbook.sources.schemas import (
     DEMOGRAPHIC_CODES,
@@ -292,3 +293,30 @@ def test_all_years_report_orders_years_first(spark):
     assert {r["school_year"] for r in rows} == {"2015-2016", "2016-2017"}
     one_year = [tuple(r) for r in h.district_report(spark, folder).collect()]
     assert [tuple(r) for r in rows if r["school_year"] == "2016-2017"] == one_year
+
+
+def test_zero_padded_codes_of_any_length_and_tabs_around_years(spark, base):
+    staff = [(f"\t{r[0]}\t", *r[1:]) for r in STAFF]
+    directory = [("Alder", "0" * 17 + "101", "North")] + DIRECTORY[1:]
+    folder = write_sources(spark, staff=staff, directory=directory)
+    assert len(_facts(spark, folder)) == 42
+    assert sorted(map(tuple, h.school_report(spark, folder).collect())) == \
+        sorted(map(tuple, h.school_report(spark, base).collect()))
+
+
+def test_names_with_line_breaks_come_back_whole(spark):
+    folder = write_sources(spark, directory=[('Al\n"d", er', "101", "North")] + DIRECTORY[1:])
+    rows = h.school_report(spark, folder).collect()
+    assert len(rows) == 38
+    assert 'Al\n"d", er' in {r["school"] for r in rows}
+
+
+def test_no_staff_and_no_students(spark):
+    folder = write_sources(spark, staff=[], students=[])
+    assert _facts(spark, folder) == []
+    counts = {r["table_name"]: r["row_count"] for r in rebuild_warehouse(spark, folder).collect()}
+    assert (counts["demographic_fact"], counts["school_totals_fact"], counts["school_dim"]) == (0, 0, 4)
+
+
+def test_exit_risk_is_unknown_without_a_transition_to_train_on(spark, base):
+    assert {r["exit_risk"] for r in teacher_exit_risk(spark, base).collect()} == {None}
