@@ -30,7 +30,7 @@ from rollbook.plans.star import (
 from rollbook.operators.reshape import mapped_unpivot
 from rollbook.sources.export import report_export
 from rollbook.sources.ingest import directory_quarantine
-from rollbook.sources.warehouse import run_dir
+from rollbook.sources.warehouse import new_run_id, run_dir, warehouse_root
 
 DEFAULT_YEAR = "2016-2017"
 
@@ -40,9 +40,9 @@ def _builder(spark: SparkSession, source_dir: str) -> StarBuilder:
 
 
 def _store(spark: SparkSession, df: DataFrame, kind: str, output: str | None) -> DataFrame:
-    """Write ``df`` as parquet to ``output`` (or a new run folder) and read it back."""
+    """Write ``df`` as parquet to ``output`` (a new folder, by default one of this run) and read it back."""
     path = output or run_dir(spark, kind)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -63,7 +63,7 @@ def ingest_school_directory(spark: SparkSession, source_dir: str, output: str |
     """Store the directory with spreadsheet prefixes stripped; unparseable codes quarantined."""
     src = HeadcountSources(spark, source_dir)
     base = output or run_dir(spark, "ingest/school_directory")
-    directory_quarantine(src.raw("school_directory")).write.mode("overwrite").parquet(
+    directory_quarantine(src.raw("school_directory")).write.parquet(
         quarantine_output or base + "_quarantine")
     return _store(spark, src.directory, "ingest/school_directory", base)
 
@@ -96,22 +96,47 @@ def _labelled(b: StarBuilder, fact: DataFrame) -> DataFrame:
     return label_facts(fact, b.star())
 
 
-def teacher_race_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A unit fact per teacher, school and race letter contained in the race string."""
+def _append_facts(spark: SparkSession, facts: DataFrame, part: str, table: str | None) -> DataFrame:
+    """Append labelled facts to the stored fact table as a new run of their part.
+
+    Rows that cannot be counted (NULL count, unknown category) are not appended. The facts are
+    returned as given.
+    """
+    path = f"{table or _appended_table(spark)}/part={part}/run={new_run_id()}"
+    facts.filter("count is not null and demographic is not null").write.parquet(path)
+    return facts
+
+
+def _appended_table(spark: SparkSession) -> str:
+    return f"{warehouse_root(spark)}/facts/appended"
+
+
+def appended_facts(spark: SparkSession, table: str | None = None) -> DataFrame:
+    """The fact table that the single fact jobs fill.
+
+    It has each part's newest run, so running a job again replaces its own rows and no others.
+    """
+    rows = spark.read.parquet(table or _appended_table(spark))
+    newest = rows.groupBy("part").agg(F.max("run").alias("run"))
+    return rows.join(newest, ["part", "run"], "left_semi").drop("part", "run")
+
+
+def teacher_race_facts(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Append and return a unit fact per teacher, school and race letter contained in the race string."""
     b = _builder(spark, source_dir)
-    return _labelled(b, b.teacher_facts(("race",)))
+    return _append_facts(spark, _labelled(b, b.teacher_facts(("race",))), "teacher_race", table)
 
 
-def teacher_sex_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A unit fact per teacher, school and sex code."""
+def teacher_sex_facts(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Append and return a unit fact per teacher, school and sex code."""
     b = _builder(spark, source_dir)
-    return _labelled(b, b.teacher_facts(("sex",)))
+    return _append_facts(spark, _labelled(b, b.teacher_facts(("sex",))), "teacher_sex", table)
 
 
-def teacher_hispanic_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A unit fact per teacher and school flagged Hispanic."""
+def teacher_hispanic_facts(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Append and return a unit fact per teacher and school flagged Hispanic."""
     b = _builder(spark, source_dir)
-    return _labelled(b, b.teacher_facts(("hispanic",)))
+    return _append_facts(spark, _labelled(b, b.teacher_facts(("hispanic",))), "teacher_hispanic", table)
 
 
 def teacher_attribute_facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,10 +145,10 @@ def teacher_attribute_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _labelled(b, b.teacher_facts())
 
 
-def student_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Nine category rows per matched enrolment row; NULL counts and unknown codes kept."""
+def student_facts(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Append the countable ones of nine category rows per matched enrolment row; return all of them."""
     b = _builder(spark, source_dir)
-    return _labelled(b, b.student_candidates.drop("code"))
+    return _append_facts(spark, _labelled(b, b.student_candidates.drop("code")), "student", table)
 
 
 def mapped_unpivot_students(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -157,10 +182,10 @@ def demographic_fact(spark: SparkSession, source_dir: str, output: str | None =
     """
     b = _builder(spark, source_dir)
     base = output or run_dir(spark, "facts/demographic_fact")
-    label_facts(b.student_quarantine, b.star()).write.mode("overwrite").parquet(
+    label_facts(b.student_quarantine, b.star()).write.parquet(
         quarantine_output or base + "_quarantine")
     fact = label_facts(b.demographic_fact, b.star())
-    fact.write.mode("overwrite").partitionBy("school_year").parquet(base)
+    fact.write.partitionBy("school_year").parquet(base)
     # A partitioned table without rows has no files to take a schema from.
     return spark.read.schema(fact.schema).parquet(base).select(*fact.columns)
 

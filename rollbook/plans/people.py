@@ -51,7 +51,7 @@ def teacher_identity_resolution(spark: SparkSession, source_dir: str,
     src = HeadcountSources(spark, source_dir)
     linked = link_identities(staff_identities(src.raw("personnel")))
     path = output or run_dir(spark, "people/identity_map")
-    linked.write.mode("overwrite").parquet(path)
+    linked.write.parquet(path)
     return spark.read.parquet(path)
 
 

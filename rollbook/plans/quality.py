@@ -368,10 +368,10 @@ def validated_staff_load(spark: SparkSession, source_dir: str, output: str | Non
     base = output or run_dir(spark, "ingest/validated_personnel")
     valid = (checked.filter(F.size("reasons") == 0)
              .withColumn("SchoolYear", F.col("_year_name")))
-    conform_personnel(valid).write.mode("overwrite").parquet(base)
+    conform_personnel(valid).write.parquet(base)
     bad = checked.filter(F.size("reasons") > 0).select(*PERSONNEL.fieldNames(), "reasons")
     qpath = quarantine_output or base + "_quarantine"
-    bad.write.mode("overwrite").parquet(qpath)
+    bad.write.parquet(qpath)
     return spark.read.parquet(qpath)
 
 
@@ -418,5 +418,5 @@ def data_quality_report(spark: SparkSession, source_dir: str, year: str = "2016-
     for p in parts[1:]:
         out = out.unionByName(p)
     path = output or run_dir(spark, "quality/data_quality_report")
-    out.coalesce(1).write.mode("overwrite").parquet(path)
+    out.coalesce(1).write.parquet(path)
     return spark.read.parquet(path)

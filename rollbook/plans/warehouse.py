@@ -239,11 +239,11 @@ def student_totals_upsert(spark: SparkSession, source_dir: str,
     b = StarBuilder(HeadcountSources(spark, source_dir))
     base = output or run_dir(spark, "upserts/school_totals")
     target = b.teacher_totals.withColumn("total_students", F.lit(None).cast("long"))
-    target.write.mode("overwrite").parquet(base + "/target")
+    target.write.parquet(base + "/target")
     stored = spark.read.parquet(base + "/target")
     merged = column_upsert(stored, b.student_totals, ["school_year_id", "school_id"],
                            ["total_students"])
-    merged.write.mode("overwrite").parquet(base + "/merged")
+    merged.write.parquet(base + "/merged")
     return label_totals(spark.read.parquet(base + "/merged"), b.star(),
                         ["total_teachers", "total_students"])
 

@@ -87,7 +87,7 @@ class Warehouse:
               partition_by: list[str] | None = None) -> str:
         """Write one table of a build (the build folder is this run's own)."""
         path = f"{build}/{table}"
-        writer = df.write.mode("overwrite")
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

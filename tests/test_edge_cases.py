@@ -320,3 +320,14 @@ def test_no_staff_and_no_students(spark):
 
 def test_exit_risk_is_unknown_without_a_transition_to_train_on(spark, base):
     assert {r["exit_risk"] for r in teacher_exit_risk(spark, base).collect()} == {None}
+
+
+def test_single_fact_jobs_fill_one_table_and_repeat_safely(spark):
+    folder = write_sources(spark, students=[*STUDENT_ROWS, (102, "2016-17", 9, 0, 0, 0, None, 0, 9, 0, 4, 5)])
+    table = run_dir(spark, "edge-appended")
+    jobs = [h.teacher_race_facts, h.teacher_sex_facts, h.teacher_hispanic_facts, h.student_facts]
+    for job in [*jobs, *jobs[::3]]:
+        job(spark, folder, table)
+    whole = h.demographic_fact(spark, folder)
+    assert sorted(map(str, h.appended_facts(spark, table).select(whole.columns).collect())) == \
+        sorted(map(str, whole.collect()))
