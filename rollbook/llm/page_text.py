@@ -212,7 +212,9 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
         ), "page_tokens")
     hosts = vectors.where("token = 0 and not is_text").select(
         "host", F.col("pages").alias("all_pages"), F.col("plain").alias("all_plain"), F.col("main").alias("named"))
-    known = vectors.where("token != 0").join(hosts, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))
+    # Most texts stand on a single page; they are in no template and need not meet at their host.
+    repeated = ~F.col("is_text") | (F.col("pages") >= FIXED_SHARE * FIXED_PAGES)
+    known = vectors.where((F.col("token") != 0) & repeated).join(hosts, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))
 
     # Tokens of a class have the same vector; the deepest element of a class stands for it.
     classes = Window.partitionBy("host", "vector").orderBy(F.desc("depth"), "token")
