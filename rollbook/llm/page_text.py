@@ -15,6 +15,7 @@ a few times as large as a page, whatever the size of the host.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -62,15 +63,20 @@ HEADER_NAME = re.compile(r"(?:^|[\s_-])(?:(?:page|site|top)[_-]?)?header(?:$|[\s
 HIDDEN = re.compile(r"display\s*:\s*none", re.I)
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
-    """An open element: its path as a hash, and what holds for the text in it."""
+    """An open element: its path as a hash, and what holds for the text in it.
+
+    `article` is the outermost article or main element around the text, `doubtful` are the elements around
+    it that only their names make asides. Both may be the element itself.
+    """
 
     name: str
     path: int
     aside: bool = False
-    main: bool = False
     link: bool = False
+    article: Element | None = None
+    doubtful: tuple[Element, ...] = ()
 
 
 @dataclass(slots=True)
@@ -83,7 +89,11 @@ class Block:
 
     @property
     def main(self) -> bool:
-        return self.around[-1].main
+        return self.around[-1].article is not None
+
+    @property
+    def plain(self) -> int:
+        return max(len(self.text) - self.links, 0)
 
     @property
     def paths(self) -> list[int]:
@@ -98,13 +108,39 @@ def _opened(above: Element, name: str, rest: str) -> Element:
     """The element that a tag opens within another."""
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMED.finditer(rest)} if rest else {}
     names = " ".join(found[k] for k in ("class", "id", "role") if k in found)
-    main = above.main or name in ("article", "main") or found.get("role") == "main" or found.get("itemprop") == "articleBody"
     aside = above.aside or name in ASIDE or "hidden" in found or bool(HIDDEN.search(found.get("style", "")))
-    if name not in ("html", "body") and not aside:
-        aside = bool(ASIDE_NAME.search(names)) or (not above.main and (name == "header" or bool(HEADER_NAME.search(names))))
     shape = re.sub(r"\d+", "0", found.get("class", ""))
     path = above.path if name in INLINE else _hash(above.path, name, shape)
-    return Element(name, path, aside, main, above.link or name == "a")
+    element = Element(name, path, aside, above.link or name == "a", above.article, above.doubtful)
+    if not above.article and (name in ("article", "main") or found.get("role") == "main" or found.get("itemprop") == "articleBody"):
+        element.article = element
+    if name not in ("html", "body") and not aside and (
+        ASIDE_NAME.search(names) or (not above.article and (name == "header" or HEADER_NAME.search(names)))
+    ):
+        element.doubtful += (element,)
+    return element
+
+
+def _outside_asides(blocks: list[Block]) -> list[Block]:
+    """Leave out the text of elements that their names make asides.
+
+    A name such as "has-sidebar" may also stand on what surrounds the sidebar. So an element is no aside if
+    it is an article or main element, holds the page's largest one, or holds most of the text outside links.
+    """
+    if not any(b.around[-1].doubtful for b in blocks):
+        return blocks
+    held: Counter[Element] = Counter()
+    articles: Counter[Element] = Counter()
+    for block in blocks:
+        inner = block.around[-1]
+        held.update(dict.fromkeys(inner.doubtful, block.plain))
+        if inner.article:
+            articles[inner.article] += block.plain
+    # A main element comes before articles, which may also be comments.
+    largest = max(articles, key=lambda e: (e.name != "article" and articles[e] > 0, articles[e]), default=None)
+    most = sum(b.plain for b in blocks) / 2
+    asides = {e for e in held if e.article is not e and held[e] <= most} - set(largest.doubtful if largest else ())
+    return [b for b in blocks if asides.isdisjoint(b.around[-1].doubtful)]
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -164,7 +200,7 @@ def page_blocks(html: str) -> list[Block]:
             stack.append(_opened(stack[-1], name, found["rest"]))
     add(html[at:])
     close_block()
-    return blocks
+    return _outside_asides(blocks)
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +212,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks = page_blocks(html or "")
             seen = {id(block.around[0]) for block in blocks}
             for block in blocks:
-                plain = max(len(block.text) - block.links, 0)
+                plain = block.plain
                 for path, (depth, element) in {e.path: (n, e) for n, e in enumerate(block.around)}.items():
                     known = tokens.setdefault((path, False), [depth, 0, 0, 0, False])
                     known[1] += id(element) not in seen

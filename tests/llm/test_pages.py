@@ -61,3 +61,14 @@ def test_what_surrounds_an_article_is_left_out():
     <script>"<p>code</p>"</script><style>p{}</style><!-- <p>hidden</p> --></main><footer>End</footer>"""
     assert main_text(html, None, set(), set()) == "Title é\n\nOne two three & four\n\nfive\n\nsix"
     assert all(block.main for block in page_blocks(html))
+
+
+def test_names_of_asides_on_what_surrounds_the_text():
+    low = '<div class="sidebar"><p>Low</div>'
+    for html in (
+        f'<div class="layout has-sidebar"><article><p>{words(1)}</article>{low}</div>',
+        f'<article class="post has-comments"><p>{words(1)}</article>{low}',
+        f'<div class="page no-sidebar"><div><p>{words(1)}</div>{low}</div>',
+        f'<main><p>{words(1)}</main><section id="comments"><article><p>Reply</article></section>',
+    ):
+        assert main_text(html, None, set(), set()) == words(1)
