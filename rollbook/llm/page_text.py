@@ -7,6 +7,9 @@ every page belongs to the template. What remains are slots, of which the main te
 those of the article element or, if the pages mark none, those below the innermost element that every
 page has once and that holds most of the text outside links.
 
+Pages with the same text, links aside, are copies and count as one page, so no text gets into
+the template by being copied. Text in an article element is never taken for template.
+
 No task gathers a host's pages. A vector is a checksum over (page, occurrences), which Spark aggregates
 before the shuffle. A template holds only tokens that a fixed share of the pages have, so it is at most
 a few times as large as a page, whatever the size of the host.
@@ -30,9 +33,9 @@ from rollbook.llm.words import text_groups
 
 #: Tokens are in the template if so large a share of a host's pages has them.
 TEMPLATE_SHARE = 0.2
-#: Text is in the template if it stands once on so large a share of at least so many pages ...
+#: Text is in the template if it stands once on so large a share of at least so many different pages ...
 FIXED_SHARE, FIXED_PAGES = 0.9, 5
-#: ... unless this takes more than so much of the host's text, as when its pages are copies.
+#: ... but stays on pages of whose text this would take more than so much.
 MOST_FIXED = 0.5
 #: Share of the text outside links that the main element must hold, where no page names one.
 MAIN_SHARE = 0.6
@@ -203,13 +206,19 @@ def page_blocks(html: str) -> list[Block]:
     return _outside_asides(blocks)
 
 
+def _content(blocks: list[Block]) -> int:
+    """A hash of a page's text that leaves out what is mostly links; copies have the same."""
+    return _hash(*(b.text for b in blocks if b.links < MENU_LINKS * len(b.text)))
+
+
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page, its tokens with their occurrences and text lengths. Token 0 is the page itself."""
+    """For each page, named by its content, its tokens with their occurrences and text lengths. Token 0 is the page itself."""
     for group in text_groups(batches):
         rows: dict[str, list] = {n: [] for n in ("host", "page", "token", "depth", "times", "plain", "links", "main", "is_text")}
-        for page, host, html in zip(*(group.column(n).to_pylist() for n in ("page", "host", "text")), strict=True):
+        for host, html in zip(*(group.column(n).to_pylist() for n in ("host", "text")), strict=True):
             tokens: dict[tuple, list] = {(0, False): [0, 1, 0, 0, False]}
             blocks = page_blocks(html or "")
+            page = _content(blocks)
             seen = {id(block.around[0]) for block in blocks}
             for block in blocks:
                 plain = block.plain
@@ -234,13 +243,15 @@ TOKEN_SCHEMA = pa.schema([
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """A row for each `host` of the rows (page, host, text): the template's parts that extraction needs.
+    """A row for each `host` of the rows (host, text): the template's parts that extraction needs.
 
     `main` is the path of the main element, `menus` are paths of elements that mostly hold links, and
     `fixed` are the hashes of text that belongs to the template.
     """
     tokens = pages.mapInArrow(
         _tokens, "host string, page long, token long, depth int, times int, plain long, links long, main boolean, is_text boolean")
+    longest = (F.max(n).alias(n) for n in ("depth", "times", "plain", "links", "main"))
+    tokens = tokens.groupBy("host", "page", "token", "is_text").agg(*longest)  # copies become one page
     vectors = stored(
         tokens.groupBy("host", "token", "is_text").agg(
             F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.sum("times").alias("times"),
@@ -264,21 +275,21 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     ).select("host", F.col("deepest.token").alias("main"), "menus")
     fixed = known.where("is_text").where(
         (F.col("times") == F.col("pages")) & (F.col("pages") >= FIXED_SHARE * F.col("all_pages")) & (F.col("all_pages") >= FIXED_PAGES)
-    ).groupBy("host").agg(
-        F.collect_set("token").alias("fixed"), F.sum("plain").alias("taken"), F.first("all_plain").alias("all_plain")
-    ).where(F.col("taken") <= MOST_FIXED * F.col("all_plain")).select("host", "fixed")
+    ).groupBy("host").agg(F.collect_set("token").alias("fixed"))
     return hosts.select("host").join(chosen, "host", "left").join(fixed, "host", "left")
 
 
 def main_text(html: str, main: int | None, menus: set[int], fixed: set[int]) -> str:
     """Join the blocks of a page that stand in the main slots of its host's template."""
     blocks = page_blocks(html)
-    if any(b.main for b in blocks):
-        own = [b for b in blocks if b.main]
-    else:
+    own = [b for b in blocks if b.main]
+    if not own:
         own = [b for b in blocks if main in b.paths] or blocks
         own = [b for b in own if not menus.intersection(b.paths)]
-    return "\n\n".join(b.text for b in own if not fixed or _hash(b.paths[-1], b.text) not in fixed)
+        left = [b for b in own if _hash(b.paths[-1], b.text) not in fixed] if fixed else own
+        if sum(len(b.text) for b in left) >= (1 - MOST_FIXED) * sum(len(b.text) for b in own):
+            own = left
+    return "\n\n".join(b.text for b in own)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -302,6 +313,6 @@ def extract_main_text(
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_column), F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
     given = pages.select(
         F.col(id_column).cast("long").alias("page"), F.col(url_column).alias("url"), host.alias("host"), F.col(html_column).alias("text"))
-    templates = stored(deduce_templates(given.select("page", "host", "text")), "page_templates")
+    templates = stored(deduce_templates(given.select("host", "text")), "page_templates")
     return given.join(templates, "host", "left").select("page", "url", "text", "main", "menus", "fixed").mapInArrow(
         _extract, "id long, url string, text string")

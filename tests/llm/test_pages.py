@@ -72,3 +72,17 @@ def test_names_of_asides_on_what_surrounds_the_text():
         f'<main><p>{words(1)}</main><section id="comments"><article><p>Reply</article></section>',
     ):
         assert main_text(html, None, set(), set()) == words(1)
+
+
+def test_copies_beside_long_pages_keep_their_text(spark):
+    copy = f"<body><div><p>{words(1)}</div></body>"
+    rows = [(i, "http://f.example/", copy) for i in range(95)]
+    rows += [(i, "http://f.example/", f"<body><div><p>{' '.join(words(i * 50 + n) for n in range(50))}</div></body>") for i in range(95, 100)]
+    got = {r["id"]: r["text"] for r in extract_main_text(pages_frame(spark, rows)).collect()}
+    assert {got[i] for i in range(95)} == {words(1)}
+
+
+def test_articles_keep_text_that_all_of_them_have(spark):
+    rows = [(i, "http://g.example/", f"<article><p>{words(i)}<p>Shared by all.</article>") for i in range(9)]
+    got = {r["id"]: r["text"] for r in extract_main_text(pages_frame(spark, rows)).collect()}
+    assert got == {i: f"{words(i)}\n\nShared by all." for i in range(9)}
