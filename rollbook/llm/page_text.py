@@ -1,14 +1,15 @@
-"""Main text of web pages, from page templates deduced for each host.
+"""Main text of web pages, from article elements or else from page templates deduced for each host.
 
-Elements of a page, told apart by their path from the root, and its text blocks are tokens. Tokens
-that share their occurrence vector over a host's pages form an equivalence class. Classes nest as their
-elements do; those on enough of the host's pages are its template. Text that stands once on nearly
-every page belongs to the template. What remains are slots, of which the main text's are extracted:
-those of the article element or, if the pages mark none, those below the innermost element that every
-page has once and that holds most of the text outside links.
+Where a page has an article or main element, that holds its main text. The template is deduced from the
+host's other pages, and only for them. Elements, told apart by their path from the root, and text blocks
+are tokens. Tokens that share their occurrence vector over these pages form an equivalence class. Text in
+the class of the element around it is a label and belongs to the template, as does text that stands once
+on nearly every page. Other text fills slots. Classes nest as their elements do, so pages of one host may
+have layouts of their own. A page's main slots are those below the innermost element that its layout has
+once and that holds most of the text outside links on the pages that have it.
 
 Pages with the same text, links aside, are copies and count as one page, so no text gets into
-the template by being copied. Text in an article element is never taken for template.
+the template by being copied.
 
 No task gathers a host's pages. A vector is a checksum over (page, occurrences), which Spark aggregates
 before the shuffle. A template holds only tokens that a fixed share of the pages have, so it is at most
@@ -25,7 +26,7 @@ from html import unescape
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.stored import bound_batches, stored
@@ -37,8 +38,10 @@ TEMPLATE_SHARE = 0.2
 FIXED_SHARE, FIXED_PAGES = 0.9, 5
 #: ... but stays on pages of whose text this would take more than so much.
 MOST_FIXED = 0.5
-#: Share of the text outside links that the main element must hold, where no page names one.
+#: Share of the text outside links that an element must hold to be the main element of pages that name none.
 MAIN_SHARE = 0.6
+#: Elements that may be it. Others, such as a long quotation, are part of a text.
+CONTAINERS = frozenset("body div section td center".split())
 MENU_LINKS = 0.6
 
 TAG = re.compile(
@@ -212,79 +215,91 @@ def _content(blocks: list[Block]) -> int:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page, named by its content, its tokens with their occurrences and text lengths. Token 0 is the page itself."""
+    """For each page without an article element, named by its content, its tokens with their occurrences and text lengths.
+
+    Token 0 is the page itself. `around` is the element that holds a text.
+    """
     for group in text_groups(batches):
-        rows: dict[str, list] = {n: [] for n in ("host", "page", "token", "depth", "times", "plain", "links", "main", "is_text")}
+        rows: dict[str, list] = {n: [] for n in TOKEN_SCHEMA.names}
         for host, html in zip(*(group.column(n).to_pylist() for n in ("host", "text")), strict=True):
-            tokens: dict[tuple, list] = {(0, False): [0, 1, 0, 0, False]}
             blocks = page_blocks(html or "")
-            page = _content(blocks)
+            if any(block.main for block in blocks):
+                continue
+            page, page_plain = _content(blocks), sum(block.plain for block in blocks)
+            tokens: dict[tuple, list] = {(0, False): [0, 0, 1, 0, 0, False]}
             seen = {id(block.around[0]) for block in blocks}
             for block in blocks:
-                plain = block.plain
-                for path, (depth, element) in {e.path: (n, e) for n, e in enumerate(block.around)}.items():
-                    known = tokens.setdefault((path, False), [depth, 0, 0, 0, False])
-                    known[1] += id(element) not in seen
+                for depth, element in enumerate(block.around):
+                    if element.name in INLINE:
+                        continue
+                    known = tokens.setdefault((element.path, False), [0, depth, 0, 0, 0, element.name in CONTAINERS])
+                    known[2] += id(element) not in seen
                     seen.add(id(element))
-                    known[2] += plain
-                    known[3] += block.links
-                    known[4] |= block.main
-                tokens.setdefault((_hash(block.paths[-1], block.text), True), [0, 0, len(block.text), 0, block.main])[1] += 1
+                    known[3] += block.plain
+                    known[4] += block.links
+                inner = block.paths[-1]
+                tokens.setdefault((_hash(inner, block.text), True), [inner, 0, 0, len(block.text), 0, False])[2] += 1
             for (token, is_text), values in tokens.items():
-                for column, value in zip(rows.values(), (host, page, token, *values, is_text), strict=True):
+                for column, value in zip(rows.values(), (host, page, page_plain, token, *values, is_text), strict=True):
                     column.append(value)
         yield pa.RecordBatch.from_pydict(rows, TOKEN_SCHEMA)
 
 
 TOKEN_SCHEMA = pa.schema([
-    ("host", pa.string()), ("page", pa.int64()), ("token", pa.int64()), ("depth", pa.int32()), ("times", pa.int32()),
-    ("plain", pa.int64()), ("links", pa.int64()), ("main", pa.bool_()), ("is_text", pa.bool_()),
+    ("host", pa.string()), ("page", pa.int64()), ("page_plain", pa.int64()), ("token", pa.int64()), ("around", pa.int64()),
+    ("depth", pa.int32()), ("times", pa.int32()), ("plain", pa.int64()), ("links", pa.int64()), ("container", pa.bool_()),
+    ("is_text", pa.bool_()),
 ])
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """A row for each `host` of the rows (host, text): the template's parts that extraction needs.
+    """A row for each `host` of the rows (host, text) that has pages without an article element.
 
-    `main` is the path of the main element, `menus` are paths of elements that mostly hold links, and
-    `fixed` are the hashes of text that belongs to the template.
+    `mains` are paths of main elements, `menus` are paths of elements that mostly hold links, and `fixed`
+    are the hashes of text that belongs to the template.
     """
     tokens = pages.mapInArrow(
-        _tokens, "host string, page long, token long, depth int, times int, plain long, links long, main boolean, is_text boolean")
-    longest = (F.max(n).alias(n) for n in ("depth", "times", "plain", "links", "main"))
+        _tokens, "host string, page long, page_plain long, token long, around long, depth int, times int, plain long, links long, "
+        "container boolean, is_text boolean")
+    longest = (F.max(n).alias(n) for n in ("page_plain", "around", "depth", "times", "plain", "links", "container"))
     tokens = tokens.groupBy("host", "page", "token", "is_text").agg(*longest)  # copies become one page
     vectors = stored(
         tokens.groupBy("host", "token", "is_text").agg(
             F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.sum("times").alias("times"),
-            F.max("depth").alias("depth"), F.sum("plain").alias("plain"), F.sum("links").alias("links"), F.max("main").alias("main"),
+            F.max("around").alias("around"), F.max("depth").alias("depth"), F.sum("plain").alias("plain"), F.sum("links").alias("links"),
+            F.sum("page_plain").alias("page_plain"), F.max("container").alias("container"),
         ), "page_tokens")
-    hosts = vectors.where("token = 0 and not is_text").select(
-        "host", F.col("pages").alias("all_pages"), F.col("plain").alias("all_plain"), F.col("main").alias("named"))
+    hosts = vectors.where("token = 0 and not is_text").select("host", F.col("pages").alias("all_pages"))
     # Most texts stand on a single page; they are in no template and need not meet at their host.
-    repeated = ~F.col("is_text") | (F.col("pages") >= FIXED_SHARE * FIXED_PAGES)
+    repeated = ~F.col("is_text") | (F.col("pages") >= FIXED_PAGES)
     known = vectors.where((F.col("token") != 0) & repeated).join(hosts, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))
+    everywhere = F.col("pages") >= FIXED_SHARE * F.col("all_pages")
+    once = F.col("times") == F.col("pages")
 
-    # Tokens of a class have the same vector; the deepest element of a class stands for it.
-    classes = Window.partitionBy("host", "vector").orderBy(F.desc("depth"), "token")
-    elements = known.where("not is_text").withColumn("place", F.row_number().over(classes))
-    holds_most = (
-        (F.col("place") == 1) & (F.col("times") == F.col("pages")) & (F.col("pages") >= FIXED_SHARE * F.col("all_pages"))
-        & (F.col("plain") >= MAIN_SHARE * F.col("all_plain")))
+    elements = known.where("not is_text")
+    # A single page shows no template, and a layout of its own takes as many pages as fixed text does.
+    shown = (F.col("pages") > 1) & (everywhere | (F.col("pages") >= FIXED_PAGES))
+    holds_most = F.col("container") & once & shown & (F.col("plain") >= MAIN_SHARE * F.col("page_plain"))
     chosen = elements.groupBy("host").agg(
-        F.max(F.when(holds_most & ~F.col("named"), F.struct("depth", "token"))).alias("deepest"),
-        F.collect_set(F.when(~F.col("named") & (F.col("links") >= MENU_LINKS * (F.col("plain") + F.col("links"))), F.col("token"))).alias("menus"),
-    ).select("host", F.col("deepest.token").alias("main"), "menus")
-    fixed = known.where("is_text").where(
-        (F.col("times") == F.col("pages")) & (F.col("pages") >= FIXED_SHARE * F.col("all_pages")) & (F.col("all_pages") >= FIXED_PAGES)
-    ).groupBy("host").agg(F.collect_set("token").alias("fixed"))
+        F.collect_set(F.when(holds_most, F.col("token"))).alias("mains"),
+        F.collect_set(F.when(F.col("links") >= MENU_LINKS * (F.col("plain") + F.col("links")), F.col("token"))).alias("menus"))
+    holders = elements.select("host", F.col("token").alias("around"), F.col("vector").alias("holder"))
+    label = F.coalesce(F.col("vector") == F.col("holder"), F.lit(False))
+    fixed = known.where("is_text").join(holders, ["host", "around"], "left").where(label | (once & everywhere)).groupBy("host").agg(
+        F.collect_set("token").alias("fixed"))
     return hosts.select("host").join(chosen, "host", "left").join(fixed, "host", "left")
 
 
-def main_text(html: str, main: int | None, menus: set[int], fixed: set[int]) -> str:
-    """Join the blocks of a page that stand in the main slots of its host's template."""
+def main_text(html: str, mains: set[int] | None, menus: set[int], fixed: set[int]) -> str:
+    """Join the blocks of a page that stand in its article element or the main slots of its host's template."""
     blocks = page_blocks(html)
     own = [b for b in blocks if b.main]
     if not own:
-        own = [b for b in blocks if main in b.paths] or blocks
+        held: Counter[tuple[int, int]] = Counter()
+        for block in blocks if mains else ():
+            held.update({(n, path): block.plain for n, path in enumerate(block.paths) if path in mains})
+        _, main = max(held, key=lambda place: (place[0], held[place]), default=(0, blocks[0].paths[0] if blocks else 0))
+        own = [b for b in blocks if main in b.paths]
         own = [b for b in own if not menus.intersection(b.paths)]
         left = [b for b in own if _hash(b.paths[-1], b.text) not in fixed] if fixed else own
         if sum(len(b.text) for b in left) >= (1 - MOST_FIXED) * sum(len(b.text) for b in own):
@@ -294,8 +309,8 @@ def main_text(html: str, main: int | None, menus: set[int], fixed: set[int]) ->
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in text_groups(batches):
-        columns = (group.column(n).to_pylist() for n in ("text", "main", "menus", "fixed"))
-        texts = [main_text(h or "", main, set(menus or ()), set(fixed or ())) for h, main, menus, fixed in zip(*columns, strict=True)]
+        columns = (group.column(n).to_pylist() for n in ("text", "mains", "menus", "fixed"))
+        texts = [main_text(h or "", set(mains or ()), set(menus or ()), set(fixed or ())) for h, mains, menus, fixed in zip(*columns, strict=True)]
         yield pa.RecordBatch.from_arrays(
             [group.column("page"), group.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 
@@ -314,5 +329,5 @@ def extract_main_text(
     given = pages.select(
         F.col(id_column).cast("long").alias("page"), F.col(url_column).alias("url"), host.alias("host"), F.col(html_column).alias("text"))
     templates = stored(deduce_templates(given.select("host", "text")), "page_templates")
-    return given.join(templates, "host", "left").select("page", "url", "text", "main", "menus", "fixed").mapInArrow(
+    return given.join(templates, "host", "left").select("page", "url", "text", "mains", "menus", "fixed").mapInArrow(
         _extract, "id long, url string, text string")

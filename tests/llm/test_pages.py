@@ -86,3 +86,14 @@ def test_articles_keep_text_that_all_of_them_have(spark):
     rows = [(i, "http://g.example/", f"<article><p>{words(i)}<p>Shared by all.</article>") for i in range(9)]
     got = {r["id"]: r["text"] for r in extract_main_text(pages_frame(spark, rows)).collect()}
     assert got == {i: f"{words(i)}\n\nShared by all." for i in range(9)}
+
+
+def test_text_that_varies_outside_the_main_element(spark):
+    def page(i, layout):
+        return (f"<body><div class=top><p>Seen by {i} readers</div><div class={layout}><div><h2><i>Our story</i></h2></div><p>{words(i)}"
+                f"<p>{words(i + 100)}</div><div class=low><a href=/x{i}>Next {i}</a></div></body>")
+
+    rows = [(i, "http://h.example/", page(i, "story" if i % 2 else "review")) for i in range(20)]
+    rows.append((20, "http://h.example/", f"<body><article><p>{words(20)}</article></body>"))
+    got = {r["id"]: r["text"] for r in extract_main_text(pages_frame(spark, rows)).collect()}
+    assert got == {i: f"{words(i)}\n\n{words(i + 100)}" for i in range(20)} | {20: words(20)}
