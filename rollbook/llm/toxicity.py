@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.stored import bound_batches
@@ -27,8 +27,9 @@ from rollbook.llm.words import WHITE_SPACE, Words, find_words, run_hashes, text_
 
 #: The field is fitted on about so many labelled documents, drawn by their hash ...
 TRAINING_DOCUMENTS = 2500
-#: ... of at most so many characters each.
+#: ... with so many characters of each. Longer texts give so many windows from all over them.
 TRAINING_CHARACTERS = 6_000
+WINDOWS = 12
 SEPARATORS = WHITE_SPACE + b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 #: A token's features are its whole word and its first bytes.
 BEGINNINGS = (4, 5, 6)
@@ -154,19 +155,32 @@ def fit_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
     return model
 
 
+def _evidence(model: ToxicityModel, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's probability and document, and each document's summed evidence."""
+    counts = np.diff(words.first)
+    chance, _ = marginals(model.weights[token_features(words)].sum(axis=1), words.first[:-1][counts > 0], model.changes)
+    document = np.repeat(np.arange(len(counts)), counts)
+    return chance, document, np.bincount(document, chance**2, len(counts))
+
+
+def _weigh(model: ToxicityModel):
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in text_groups(batches):
+            evidence = _evidence(model, find_words(group.column("text"), separators=SEPARATORS))[2]
+            yield pa.RecordBatch.from_arrays([group.column("toxic"), pa.array(evidence, pa.float64())], ["toxic", "evidence"])
+
+    return weigh
+
+
 def _score(model: ToxicityModel):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in text_groups(batches):
             words = find_words(group.column("text"), separators=SEPARATORS)
-            counts = np.diff(words.first)
-            first = words.first[:-1][counts > 0]
-            chance, _ = marginals(model.weights[token_features(words)].sum(axis=1), first, model.changes)
-            document = np.repeat(np.arange(len(counts)), counts)
-            evidence = np.bincount(document, chance**2, len(counts))
+            chance, document, evidence = _evidence(model, words)
             found = np.flatnonzero(chance >= SPAN_PROBABILITY)
             characters = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
             text_starts = np.cumsum([0, *(len((t.as_py() or "").encode()) for t in group.column("text"))])
-            spans: list[list[dict]] = [[] for _ in counts]
+            spans: list[list[dict]] = [[] for _ in evidence]
             for i in found:
                 begin = characters[text_starts[document[i]]]
                 spans[document[i]].append({
@@ -182,14 +196,28 @@ def _score(model: ToxicityModel):
     return score
 
 
+def _excerpt(text: Column) -> Column:
+    """A text of up to TRAINING_CHARACTERS characters, or whole words in windows from all over a longer one."""
+    size = TRAINING_CHARACTERS // WINDOWS
+
+    def window(i: Column) -> Column:
+        room = F.length(text) / WINDOWS - size
+        at = (i * F.length(text) / WINDOWS + room * F.pmod(F.xxhash64(F.length(text), i), F.lit(1000)) / 1000).cast("int")
+        return F.regexp_replace(F.substring(text, at + 1, F.lit(size)), r"^\S+\s|\s\S+$", "")
+
+    windows = F.transform(F.sequence(F.lit(0), F.lit(WINDOWS - 1)), window)
+    return F.when(F.length(text) <= TRAINING_CHARACTERS, text).otherwise(F.concat_ws(" ", windows))
+
+
 def learn_toxicity(
     documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
     """Fit a model on a sample of the documents that have a label.
 
-    The sample has about TRAINING_DOCUMENTS documents of at most TRAINING_CHARACTERS characters, so
-    the fit takes the same time for any corpus. Labels that are null, and ids with both labels, are
+    The sample has about TRAINING_DOCUMENTS documents of any length and up to TRAINING_CHARACTERS
+    characters of each, so the fit takes the same time for any corpus. The document curve is fitted on
+    the sampled documents' whole texts. Labels that are null, and ids with both labels, are
     left out. Without labels of both kinds, every document gets the same score.
     """
     known = labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull()).groupBy(
@@ -198,12 +226,19 @@ def learn_toxicity(
     share = min(1.0, TRAINING_DOCUMENTS / max(known.count(), 1))
     drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < math.ceil(share * (1 << 20)))
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    rows = (
-        texts.where(F.length("text") <= TRAINING_CHARACTERS).join(drawn, "id")
-        .limit(2 * TRAINING_DOCUMENTS).select("id", "text", "label").collect()  # repeated ids give further rows
-    )
+    sample = texts.where("text is not null").join(drawn, "id").select(
+        "id", "text", (F.col("label") > 0).alias("toxic"), (F.length("text") > TRAINING_CHARACTERS).alias("is_long"))
+    rows = sample.select("id", _excerpt(F.col("text")).alias("text"), "toxic", "is_long").limit(
+        2 * TRAINING_DOCUMENTS).collect()  # repeated ids give further rows
     rows.sort(key=lambda r: (r["id"], r["text"]))
-    return fit_toxicity([r["text"] for r in rows], [int(r["label"] > 0) for r in rows])
+    model = fit_toxicity([r["text"] for r in rows], [int(r["toxic"]) for r in rows])
+    if any(r["is_long"] for r in rows):
+        bound_batches(documents.sparkSession)
+        weighed = sample.select("toxic", "text").mapInArrow(_weigh(model), "toxic boolean, evidence double").limit(
+            2 * TRAINING_DOCUMENTS).collect()
+        weighed.sort()
+        model.curve = document_curve(np.array([r["evidence"] for r in weighed]), np.array([r["toxic"] for r in weighed]))
+    return model
 
 
 def score_toxicity(
