@@ -1,7 +1,8 @@
 """Credentials in texts: candidates by pattern, false alarms removed by a random forest.
 
 Everything runs as DataFrame functions and Spark ML. A candidate is a long unbroken run of letters,
-digits and a few signs, with the word before it. The forest looks at its length, at how often kinds of
+digits and a few signs, with the word before it, or any value of four or more characters that is assigned
+to a name; in quotes, this may have all signs. The forest looks at its length, at how often kinds of
 characters change in it, at how much of it dictionary words cover, at the path of its text, and at the
 neighbouring word. It is trained on labelled findings: texts of which each holds one candidate that is
 or is not a credential.
@@ -21,8 +22,17 @@ from rollbook.llm.stored import stored
 
 #: A word, then perhaps an assignment and a quote, then the candidate: possessive, so it never backtracks far.
 NEIGHBOUR = r"""(?:\b([A-Za-z][\w-]{0,40}+)(?=["' \t:=])(["']?[ \t]{0,3}+(?:=>|:=|[=:])?[ \t]{0,3}+["'`]?))?"""
-VALUE = r"([A-Za-z0-9+/_=.~-]{16,}+)"
-SECRET_NAMES = r"(?i)(token|secret|passw|pwd|credential|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer)"
+SECRET_WORDS = "token|secret|passw|pwd|credential|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer"
+SECRET_NAMES = f"(?i)({SECRET_WORDS})"
+#: A name and the value assigned to it, unless that holds an assignment to a telling name, which is then found itself.
+INNER = rf"(?i:{SECRET_WORDS})[\w-]{{0,40}}+[ \t]{{0,3}}+[=:]"
+VALUE = rf"(?=[A-Za-z0-9+/_=.~-]{{16}})(?![\w-]{{0,40}}?{INNER})([A-Za-z0-9+/_=.~-]{{16,}}+)"
+ASSIGNED = (
+    r"""\b([A-Za-z][\w-]{0,40}+)["']?[ \t]{0,3}+(?:=>|:=|[=:])[ \t]{0,3}+(?:"""
+    rf""""(?![^"\r\n]*?{INNER})([^"\r\n]{{4,}}+)"|'(?![^'\r\n]*?{INNER})([^'\r\n]{{4,}}+)'|"""
+    rf"""(?!//|[^\s"'`<>&,;?(){{}}\[\]]*?{INNER})([^\s"'`<>&,;?(){{}}\[\]]{{3,}}[^\s"'`<>&,;?(){{}}\[\].:]))"""
+)
+CANDIDATE = f"{ASSIGNED}|{NEIGHBOUR}{VALUE}"
 HARMLESS_NAMES = r"(?i)^(commit|revision|rev|sha\d*|md5|checksum|digest|hash|etag|uuid|guid|id|version|build|integrity|image|tree|parent|url|path|file)$"
 EXAMPLE_PATHS = r"(?i)(^|[/_.-])(tests?|examples?|samples?|fixtures?|mocks?|docs?|demo)([/_.-]|$)"
 PLACEHOLDERS = r"(?i)(example|your[_-]|changeme|placeholder|dummy|(.)\2{5,}|1234567)"
@@ -32,20 +42,21 @@ DICTIONARY_LETTERS = "[a-z]{4,20}"
 TREES, DEPTH = 30, 6
 REDACTED = "[redacted]"
 
-FEATURES = ["length", "digits", "kind_changes", "case_changes", "vowel_changes", "variety", "covered", "placeholder",
+FEATURES = ["length", "digits", "signs", "kind_changes", "case_changes", "vowel_changes", "variety", "covered", "placeholder",
             "example_path", "assigned", "secret_name", "harmless_name"]
 
 
 def find_candidates(texts: DataFrame) -> DataFrame:
     """Candidates (id, path, name, assigned, value) of the rows (id, path, text), one for each place."""
-    found = F.explode(F.regexp_extract_all("text", F.lit(NEIGHBOUR + VALUE), F.lit(0)))
+    found = F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
     rows = texts.select("*", found.alias("found")).drop("text")
 
-    def part(group: int) -> Column:
-        return F.regexp_extract("found", NEIGHBOUR + VALUE, group)
+    def part(*groups: int) -> Column:
+        return F.concat(*(F.regexp_extract("found", CANDIDATE, group) for group in groups))
 
     return rows.select(
-        *rows.drop("found").columns, part(1).alias("name"), part(2).rlike("[=:]").alias("assigned"), part(3).alias("value"))
+        *rows.drop("found").columns, part(1, 5).alias("name"), ((part(1) != "") | part(6).rlike("[=:]")).alias("assigned"),
+        part(2, 3, 4, 7).alias("value"))
 
 
 def dictionary(texts: DataFrame) -> DataFrame:
@@ -70,6 +81,7 @@ def with_features(candidates: DataFrame) -> DataFrame:
     numbers = {
         "length": F.length("value"),
         "digits": share("[0-9]"),
+        "signs": share("[^A-Za-z0-9]"),
         "kind_changes": share("(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])"),
         "case_changes": share("(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])"),
         "vowel_changes": share("(?i)(?<=[aeiou])(?=[b-df-hj-np-tv-z])|(?<=[b-df-hj-np-tv-z])(?=[aeiou])"),
@@ -89,8 +101,9 @@ def example_findings(spark: SparkSession, n: int = 4000) -> DataFrame:
     """Labelled findings to start from: `path`, `text` and `is_secret`.
 
     All of them are made up: hashes of row numbers stand for random credentials. Credentials are keys in
-    hexadecimal or base64 that are assigned to a telling name. False alarms are what scans commonly
-    stumble over: revisions, checksums, identifiers, numbers, file names, long words and placeholders.
+    hexadecimal or base64 that are assigned to a telling or to any other name, access keys that stand
+    bare in a sentence, and passwords. False alarms are what scans commonly stumble over: revisions,
+    checksums, identifiers, numbers, dates, file names, titles, settings, long words and placeholders.
     """
     number = F.col("id").cast("string")
     hexadecimal, short_hex = F.sha1(number), F.md5(number)
@@ -104,7 +117,34 @@ def example_findings(spark: SparkSession, n: int = 4000) -> DataFrame:
     sign = pick([" = \"", ": \"", "='", "=", ": "], 2)
     long_word = F.concat(pick(words, 3), pick(words, 4), pick(words, 5))
     secrets = [F.concat(name, sign, v) for v in (hexadecimal, short_hex, base64, F.substring(base64, 1, 24))]
+    other_name = pick(["salt", "webhook", "signing", "stripe", "db_conn", "license", "session", "mailer", "key", "cookie"], 16)
+    letters = F.regexp_replace(base64, "[+/]", "")
+    before = pick(["use ", "with ", "the key ", "is ", "and ", "try ", ""], 17)
+    password = F.concat(F.initcap(pick(words, 18)), F.pmod("id", F.lit(9000)) + 1000, pick(["!", "#", "$", "?", ""], 19))
+    signs = F.concat(F.substring(letters, 1, 4), pick(["!", "#x", "%", "&", "@"], 20), F.substring(letters, 5, 5), pick(["*", "$", "^", ""], 21))
+    quoted_name = F.concat(name, pick([" = \"", ": \"", "=\""], 22))
+    secrets += [
+        F.concat(other_name, sign, F.when(F.col("id") % 3 == 0, hexadecimal).otherwise(F.substring(base64, 1, 40))),
+        F.concat(before, pick(["AKIA", "ASIA"], 23), F.upper(F.substring(letters, 1, 16))),
+        F.concat(before, pick(["ghp_", "sk_live_", "", "xoxb-"], 24), F.substring(letters, 1, 36)),
+        F.concat(quoted_name, password, F.lit("\"")),
+        F.concat(quoted_name, signs, F.lit("\"")),
+        F.concat(name, pick(["=", ": "], 25), password),
+    ]
+    setting = pick(["title", "color", "label", "name", "note", "lang", "class", "type", "answer", "mode"], 26)
     alarms = [
+        F.concat(setting, pick([" = \"", ": \"", "=\""], 27), pick(words, 28), F.lit(" "), pick(words, 29), F.lit("\"")),
+        F.concat(setting, pick([" = \"", ": \"", "=\""], 38), F.initcap(pick(words, 39)), pick([" at ", " of the ", " and "], 40), pick(words, 41), F.lit("\"")),
+        F.concat(setting, pick([": ", "="], 30), pick(words, 31)),
+        F.concat(pick(["at ", "from ", "see ", "and ", ""], 42), pick(["mail", "www", "ftp", "news"], 43), F.pmod(F.xxhash64("id"), F.lit(10)),
+                 pick([".example.com", ".example.org", ".station.com", ".people.net", ".morning.example.com"], 44)),
+        F.concat(pick(["write to ", "from ", "by ", ""], 48), pick(words, 49), F.lit("@"), pick(["mail", "post", "mx"], 50),
+                 F.pmod(F.xxhash64("id"), F.lit(10)), pick([".example.com", ".example.org", ".station.com"], 45)),
+        F.concat(pick(["and ", "the ", "of ", ""], 46), pick(["T", "s", "B", "m"], 47),
+                 F.substring(F.translate(short_hex, "0123456789", "ihourstlny"), 1, 18)),
+        F.concat(pick(["date", "version", "time", "price", "size", "phone"], 32), pick([": ", "=", " = "], 33),
+                 pick(["2024-", "10.", "12-", "555-"], 34), F.pmod("id", F.lit(90)) + 10, pick(["-01", ".3", "-4711"], 35)),
+        F.concat(name, pick([": ", " = ", "="], 36), pick(["string", "None", "null", "undefined", "required", "self.value", "true"], 37)),
         F.concat(pick(["commit ", "revision ", "sha1: ", "checksum = \"", "etag: \"", "parent "], 6), hexadecimal),
         F.concat(pick(["md5: ", "digest = ", "the ", "uuid: ", "id=\""], 7), short_hex),
         F.concat(pick(["integrity: sha256-", "image ", "hash="], 8), base64),
@@ -114,11 +154,11 @@ def example_findings(spark: SparkSession, n: int = 4000) -> DataFrame:
         F.concat(name, sign, pick(["your_token_goes_here", "xxxxxxxxxxxxxxxxxxxx", "changeme-changeme", "example-secret-value"], 13)),
         F.concat(name, sign, pick(words, 14), F.lit("."), long_word),
     ]
-    kinds = [*secrets, *secrets, *alarms]
+    kinds = [*secrets, *alarms]
     kind = F.pmod("id", F.lit(len(kinds)))
     text = reduce(lambda rest, i: F.when(kind == i, kinds[i]).otherwise(rest), range(len(kinds)), F.lit(""))
     path = F.concat(pick(["src", "config", "tests", "docs", "web"], 15), F.lit("/"), pick(words, 16))
-    return spark.range(n).select(path.alias("path"), text.alias("text"), (kind < 2 * len(secrets)).cast("double").alias("is_secret"))
+    return spark.range(n).select(path.alias("path"), text.alias("text"), (kind < len(secrets)).cast("double").alias("is_secret"))
 
 
 def fit_forest(labelled: DataFrame, words: DataFrame) -> RandomForestClassificationModel:
@@ -157,5 +197,11 @@ def redact_secrets(documents: DataFrame, findings: DataFrame, id_column: str = "
     values = findings.where("is_secret").groupBy(F.col("id").alias("_id")).agg(
         F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a)).alias("_values"))
     joined = documents.join(values, F.col(id_column).cast("long").eqNullSafe(F.col("_id")), "left")
-    clean = F.aggregate("_values", F.col(text_column), lambda text, value: F.replace(text, value, F.lit(REDACTED)))
+
+    def hide(text: Column, value: Column) -> Column:
+        """Replace a long value anywhere, a short one only where it is no part of a longer word."""
+        exactly = F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
+        return F.when(F.length(value) >= 16, F.replace(text, value, F.lit(REDACTED))).otherwise(F.regexp_replace(text, exactly, F.lit(REDACTED)))
+
+    clean = F.aggregate("_values", F.col(text_column), hide)
     return joined.withColumn(text_column, F.when(F.col("_values").isNull(), F.col(text_column)).otherwise(clean)).select(documents.columns)
