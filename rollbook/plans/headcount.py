@@ -2,10 +2,10 @@
 
 Every job takes ``(spark, source_dir)`` plus optional parameters, reads the
 raw tables under ``source_dir`` with declared schemas and returns a
-DataFrame.  Jobs whose purpose is to store something (ingest, dimensions,
-facts, reports) write it to ``output`` (default: a new folder under the
-session's warehouse, see ``rollbook.sources.warehouse``) and return the
-stored rows read back.
+DataFrame.  Jobs whose purpose is to store a table (ingest, dimensions, facts)
+replace the one that they stored before under ``output`` (default: the session's
+warehouse, see ``rollbook.sources.warehouse``) and return the stored rows read
+back; ``stored_table`` reads them later.  Reports go to a new folder each time.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from rollbook.plans.star import (
 from rollbook.operators.reshape import mapped_unpivot
 from rollbook.sources.export import report_export
 from rollbook.sources.ingest import directory_quarantine
-from rollbook.sources.warehouse import new_run_id, run_dir, warehouse_root
+from rollbook.sources.warehouse import Warehouse, new_run_id, run_dir, warehouse_root
 
 DEFAULT_YEAR = "2016-2017"
 
@@ -39,55 +39,60 @@ def _builder(spark: SparkSession, source_dir: str) -> StarBuilder:
     return StarBuilder(HeadcountSources(spark, source_dir))
 
 
-def _store(spark: SparkSession, df: DataFrame, kind: str, output: str | None) -> DataFrame:
-    """Write ``df`` as parquet to ``output`` (a new folder, by default one of this run) and read it back."""
-    path = output or run_dir(spark, kind)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+def _tables(spark: SparkSession, table: str, output: str | None) -> Warehouse:
+    return Warehouse(spark, output, name=f"tables/{table}")
+
+
+def stored_table(spark: SparkSession, table: str, output: str | None = None, part: str | None = None) -> DataFrame:
+    """A table as the job of the same name stored it last; ``part`` 'quarantine' has the rows it set aside."""
+    wh = _tables(spark, table, output)
+    return wh.read(wh.current(), part or table)
+
+
+def _store(spark: SparkSession, df: DataFrame, table: str, output: str | None) -> DataFrame:
+    """Replace the stored table and read it back."""
+    return _tables(spark, table, output).replace(table, df)
 
 
 # ---------------------------------------------------------------- ingest
 
 def ingest_personnel(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """Store the staff extract conformed: one row per input row, nothing filtered."""
-    return _store(spark, HeadcountSources(spark, source_dir).personnel, "ingest/personnel", output)
+    return _store(spark, HeadcountSources(spark, source_dir).personnel, "ingest_personnel", output)
 
 
 def ingest_students(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """Store the enrolment file conformed: counts widened, subtotal and name dropped."""
-    return _store(spark, HeadcountSources(spark, source_dir).students, "ingest/students", output)
+    return _store(spark, HeadcountSources(spark, source_dir).students, "ingest_students", output)
 
 
-def ingest_school_directory(spark: SparkSession, source_dir: str, output: str | None = None,
-                            quarantine_output: str | None = None) -> DataFrame:
+def ingest_school_directory(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """Store the directory with spreadsheet prefixes stripped; unparseable codes quarantined."""
     src = HeadcountSources(spark, source_dir)
-    base = output or run_dir(spark, "ingest/school_directory")
-    directory_quarantine(src.raw("school_directory")).write.parquet(
-        quarantine_output or base + "_quarantine")
-    return _store(spark, src.directory, "ingest/school_directory", base)
+    return _tables(spark, "ingest_school_directory", output).replace(
+        "ingest_school_directory", src.directory, quarantine=directory_quarantine(src.raw("school_directory")))
 
 
 # ---------------------------------------------------------------- dimensions
 
 def demographic_dim(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """The nine categories with their ids, names, types and one-letter codes."""
-    return _store(spark, _builder(spark, source_dir).categories, "dims/demographic_dim", output)
+    return _store(spark, _builder(spark, source_dir).categories, "demographic_dim", output)
 
 
 def role_type_dim(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """The two roles, Student (1) and Teacher (2)."""
-    return _store(spark, _builder(spark, source_dir).roles, "dims/role_type_dim", output)
+    return _store(spark, _builder(spark, source_dir).roles, "role_type_dim", output)
 
 
 def school_year_dim(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """School years with both label spellings and start and end years."""
-    return _store(spark, _builder(spark, source_dir).years, "dims/school_year_dim", output)
+    return _store(spark, _builder(spark, source_dir).years, "school_year_dim", output)
 
 
 def school_dim(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """One keyed school per conformed directory row, repeats included."""
-    return _store(spark, _builder(spark, source_dir).schools, "dims/school_dim", output)
+    return _store(spark, _builder(spark, source_dir).schools, "school_dim", output)
 
 
 # ---------------------------------------------------------------- facts
@@ -99,12 +104,13 @@ def _labelled(b: StarBuilder, fact: DataFrame) -> DataFrame:
 def _append_facts(spark: SparkSession, facts: DataFrame, part: str, table: str | None) -> DataFrame:
     """Append labelled facts to the stored fact table as a new run of their part.
 
-    Rows that cannot be counted (NULL count, unknown category) are not appended. The facts are
-    returned as given.
+    Rows that cannot be counted (NULL count, unknown category) are stored apart and take no part in
+    the fact table. All rows are returned, as stored.
     """
     path = f"{table or _appended_table(spark)}/part={part}/run={new_run_id()}"
-    facts.filter("count is not null and demographic is not null").write.parquet(path)
-    return facts
+    countable = F.expr("count is not null and demographic is not null")
+    facts.withColumn("countable", countable).write.partitionBy("countable").parquet(path)
+    return spark.read.schema(facts.schema).parquet(path).select(facts.columns)
 
 
 def _appended_table(spark: SparkSession) -> str:
@@ -116,7 +122,7 @@ def appended_facts(spark: SparkSession, table: str | None = None) -> DataFrame:
 
     It has each part's newest run, so running a job again replaces its own rows and no others.
     """
-    rows = spark.read.parquet(table or _appended_table(spark))
+    rows = spark.read.parquet(table or _appended_table(spark)).where("cast(countable as boolean)").drop("countable")
     newest = rows.groupBy("part").agg(F.max("run").alias("run"))
     return rows.join(newest, ["part", "run"], "left_semi").drop("part", "run")
 
@@ -173,28 +179,23 @@ def student_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return label_totals(b.student_totals, b.star(), ["total_students"])
 
 
-def demographic_fact(spark: SparkSession, source_dir: str, output: str | None = None,
-                     quarantine_output: str | None = None) -> DataFrame:
+def demographic_fact(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """Store the category fact (teacher and student rows, never deduplicated), by year.
 
-    Student rows with a NULL count or an unknown category are written to a
+    Student rows with a NULL count or an unknown category are stored in its
     quarantine with their reason instead.
     """
     b = _builder(spark, source_dir)
-    base = output or run_dir(spark, "facts/demographic_fact")
-    label_facts(b.student_quarantine, b.star()).write.parquet(
-        quarantine_output or base + "_quarantine")
-    fact = label_facts(b.demographic_fact, b.star())
-    fact.write.partitionBy("school_year").parquet(base)
-    # A partitioned table without rows has no files to take a schema from.
-    return spark.read.schema(fact.schema).parquet(base).select(*fact.columns)
+    return _tables(spark, "demographic_fact", output).replace(
+        "demographic_fact", label_facts(b.demographic_fact, b.star()), ["school_year"],
+        quarantine=label_facts(b.student_quarantine, b.star(), keep=["reason"]))
 
 
 def school_totals_fact(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """Store teacher and student totals side by side, one row per year and school."""
     b = _builder(spark, source_dir)
     totals = label_totals(b.school_totals_fact, b.star(), ["total_teachers", "total_students"])
-    return _store(spark, totals, "facts/school_totals_fact", output)
+    return _store(spark, totals, "school_totals_fact", output)
 
 
 # ---------------------------------------------------------------- views

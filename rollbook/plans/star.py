@@ -305,11 +305,12 @@ class StarBuilder:
                     self.demographic_fact, self.school_totals_fact)
 
 
-def label_facts(fact: DataFrame, star: Star) -> DataFrame:
+def label_facts(fact: DataFrame, star: Star, keep=()) -> DataFrame:
     """Replace the dimension ids of fact rows by their labels.
 
     Output: school_year, school_code, school_name, district, role, type,
-    demographic, count.  The dimensions are small and joined by id.
+    demographic, count and the columns to ``keep``.  The dimensions are small
+    and joined by id.
     """
     y = star.school_year_dim.select(F.col("id").alias("school_year_id"),
                                     F.col("name").alias("school_year"))
@@ -321,7 +322,7 @@ def label_facts(fact: DataFrame, star: Star) -> DataFrame:
     return (fact.join(y, "school_year_id").join(s, "school_id").join(r, "role_type_id")
                 .join(d, "demographic_id", "left")
                 .select("school_year", "school_code", "school_name", "district", "role",
-                        "type", "demographic", F.col("count").cast("long").alias("count")))
+                        "type", "demographic", F.col("count").cast("long").alias("count"), *keep))
 
 
 def label_totals(totals: DataFrame, star: Star, columns, keep_types=()) -> DataFrame:

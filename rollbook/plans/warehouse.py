@@ -1,154 +1,103 @@
 """Building, publishing and maintaining the stored star.
 
-``rebuild`` writes every dimension and fact of a new build into a folder of
-its own, checks it, and only then publishes it (appends a manifest row) and
-registers the six report views over it.  A failed or stopped rebuild never
-touches the published build.  The teacher attribute distinct is written once
-as a staging table of the build, so the staff table is scanned once and the
-facts and totals derive from the stored distinct (this also cuts the plan
-lineage).
-
-Facts are partitioned by school year id, so readers filtering by year read
-only that year's files.  A year reload and a refresh also write a new build,
-with the rows they leave alone copied from the published one.  Readers never
-meet a half-written year, and a stopped run is simply repeated.
+``rebuild`` writes every dimension and fact of a new build, checks the declared
+constraints, and only then publishes it and registers the six report views over
+it.  A failed or stopped rebuild never touches the published build.  The teacher
+attribute distinct is written once as a staging table, so the staff table is
+scanned once and the facts and totals derive from the stored distinct (this also
+cuts the plan lineage).
+
+Facts are partitioned by school year id.  The jobs that change a published star
+(a year added or reloaded, newer staff rows, a new staff extract) write only the
+years they touch, check these, and publish a build that refers to the stored
+partitions of all other years.  Readers never meet a half-written year, and a
+stopped run is simply repeated.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.checks import (
-    check_foreign_key,
-    check_not_null,
-    check_unique,
-    fact_integrity_counts,
-)
+from rollbook.operators.constraints import broken_constraints
 from rollbook.operators.keys import assert_no_collisions, with_stable_key
 from rollbook.operators.upsert import column_upsert
 from rollbook.plans import views
 from rollbook.plans.headcount import DEFAULT_YEAR
 from rollbook.plans.inputs import HeadcountSources
 from rollbook.plans.star import (
-    FACT_KEYS,
+    STUDENT_ROLE_ID,
+    TEACHER_ROLE_ID,
     Star,
     StarBuilder,
     attach_school,
     label_facts,
     label_totals,
-    teacher_totals_by_building,
+    teacher_attributes,
 )
+from rollbook.plans.star_rules import BUILD_CONSTRAINTS
 from rollbook.sources.ingest import directory_quarantine
-from rollbook.sources.warehouse import Warehouse, run_dir
+from rollbook.sources.warehouse import Build, TableVersion, Warehouse, run_dir
 
 DIMENSIONS = ("school_year_dim", "school_dim", "role_type_dim", "demographic_dim")
 FACTS = ("demographic_fact", "school_totals_fact")
-# A partitioned fact without rows has no files to take a schema from.
-FACT_SCHEMAS = {
-    "demographic_fact": "school_id long, role_type_id long, demographic_id long, count long, "
-                        "school_year_id long",
-    "school_totals_fact": "school_id long, total_teachers long, total_students long, "
-                          "school_year_id long",
-}
+YEAR = "school_year_id"
+STAGING = "_staging/teacher_attributes"
 DEFAULT_CUT = "2018-06-01 00:00:00"
 
 
 class BuildCheckError(RuntimeError):
-    """A build failed its integrity checks and was not published."""
+    """A build broke a declared constraint and was not published."""
+
 
+def check_star(star: Star) -> list[Row]:
+    """The constraints that the star's tables break: table, column, rule and number of rows."""
+    return broken_constraints({n: getattr(star, n) for n in DIMENSIONS + FACTS}, BUILD_CONSTRAINTS).collect()
 
-def _first_violation(df: DataFrame):
-    rows = df.limit(1).collect()
-    return rows[0].asDict() if rows else None
 
+def read_star(wh: Warehouse, build: Build | None = None) -> Star:
+    """The stored star of a build, by default the current one."""
+    build = build or wh.current()
+    if build is None:
+        raise RuntimeError("no star was published yet")
+    return _star(wh, build.tables)
 
-def _fact_failures(table: str, fact: DataFrame, required: list[str],
-                   fks: list[tuple[str, DataFrame]]) -> list[str]:
-    """Not-null and foreign-key failures of one fact, from one pass over it; an example
-    orphan row is fetched only for a key that fails."""
-    counts = fact_integrity_counts(fact, required, [(key, dim, "id") for key, dim in fks])
-    failures = []
-    nulls = [(c, counts[f"null:{c}"]) for c in required if counts[f"null:{c}"]]
-    if nulls:
-        c, n = nulls[0]
-        bad = {"table_name": table, "column_name": c, "violations": n}
-        failures.append(f"{table}: NULL values {bad}")
-    for key, dim in fks:
-        if counts[f"orphan:{key}"]:
-            bad = _first_violation(check_foreign_key(fact, key, dim, "id"))
-            failures.append(f"{table}: {key} without dimension row {bad}")
-    return failures
 
+def _star(wh: Warehouse, tables: Mapping[str, TableVersion]) -> Star:
+    return Star(*(wh.read_version(name, tables[name]) for name in DIMENSIONS + FACTS))
 
-def check_star(star: Star) -> list[str]:
-    """Hard integrity checks of a build: not-null, unique keys and foreign keys.
 
-    Returns the failures found (empty when the build may be published).
+def _publish(wh: Warehouse, kind: str, tables: dict[str, TableVersion], written: dict[str, TableVersion],
+             high_mark: int | None, enforce_widths: bool = False) -> Build:
+    """Publish ``tables`` if what was newly ``written`` of them breaks no constraint.
+
+    Texts that are too long are recorded with the build as warnings, unless ``enforce_widths``.
     """
-    failures = []
-    for name, dim in (("school_year_dim", star.school_year_dim), ("school_dim", star.school_dim),
-                      ("role_type_dim", star.role_type_dim),
-                      ("demographic_dim", star.demographic_dim)):
-        bad = _first_violation(check_unique(dim, ["id"]))
-        if bad:
-            failures.append(f"{name}: repeated id {bad}")
-    bad = _first_violation(check_not_null(star.school_dim, ["id", "name", "district"], "school_dim"))
-    if bad:
-        failures.append(f"school_dim: NULL values {bad}")
-    failures += _fact_failures("demographic_fact", star.demographic_fact,
-                               [*FACT_KEYS, "count"], [
-        ("school_year_id", star.school_year_dim), ("school_id", star.school_dim),
-        ("role_type_id", star.role_type_dim), ("demographic_id", star.demographic_dim)])
-    bad = _first_violation(check_unique(star.school_totals_fact, ["school_year_id", "school_id"]))
-    if bad:
-        failures.append(f"school_totals_fact: repeated key {bad}")
-    failures += _fact_failures("school_totals_fact", star.school_totals_fact, [], [
-        ("school_year_id", star.school_year_dim), ("school_id", star.school_dim)])
-    return failures
-
-
-def read_table(spark: SparkSession, build: str, name: str) -> DataFrame:
-    """One stored table of a build folder."""
-    reader = spark.read.schema(FACT_SCHEMAS[name]) if name in FACT_SCHEMAS else spark.read
-    return reader.parquet(f"{build}/{name}")
-
-
-def read_star(spark: SparkSession, build: str) -> Star:
-    """The stored star of a build folder."""
-    return Star(*(read_table(spark, build, name) for name in DIMENSIONS + FACTS))
-
-
-def write_next_build(wh: Warehouse, stored: Star, facts: dict[str, DataFrame]) -> str:
-    """Write a build with the stored dimensions and new facts; returns its folder, not yet published."""
-    build = wh.new_build()
-    for name in DIMENSIONS:
-        wh.write(getattr(stored, name), build, name)
-    for name, df in facts.items():
-        wh.write(df, build, name, partition_by=["school_year_id"])
-    return build
+    failures, warnings = [], []
+    for r in check_star(_star(wh, tables | written)):
+        message = f"{r['table_name']}.{r['column_name']}: {r['rule']} broken by {r['violations']} rows"
+        (warnings if r["rule"] == "too_long" and not enforce_widths else failures).append(message)
+    if failures:
+        raise BuildCheckError("; ".join(failures))
+    return wh.publish(tables, kind, high_mark, warnings)
 
 
-def write_build(b: StarBuilder, wh: Warehouse, build: str) -> dict[str, int]:
-    """Write dimensions, staging distinct, facts, totals and quarantine of one build.
+def _write_facts(wh: Warehouse, b: StarBuilder) -> dict[str, TableVersion]:
+    """Write both facts of a builder by year, from one read of the staff rows."""
+    b.teacher_attrs = wh.read_version(STAGING, wh.write(b.teacher_attrs, STAGING))
+    return {name: wh.write(getattr(b, name), name, [YEAR]) for name in FACTS}
 
-    Returns the row count of every stored table.  Nothing is published here.
-    """
-    spark = b.src.spark
-    for name, df in (("school_year_dim", b.years), ("school_dim", b.schools),
-                     ("role_type_dim", b.roles), ("demographic_dim", b.categories)):
-        wh.write(df, build, name)
+
+def write_build(wh: Warehouse, b: StarBuilder) -> dict[str, TableVersion]:
+    """Write dimensions, facts and set-aside rows of a new build; nothing is published here."""
+    tables = {name: wh.write(df, name) for name, df in (
+        ("school_year_dim", b.years), ("school_dim", b.schools), ("role_type_dim", b.roles),
+        ("demographic_dim", b.categories))}
     # Later plans read the stored dimensions, not their recomputed plans.
-    b.years = wh.read(build, "school_year_dim")
-    b.schools = wh.read(build, "school_dim")
-    b.roles = wh.read(build, "role_type_dim")
-    b.categories = wh.read(build, "demographic_dim")
-    wh.write(b.teacher_attrs, build, "_staging/teacher_attributes")
-    b.teacher_attrs = wh.read(build, "_staging/teacher_attributes")
-    wh.write(b.demographic_fact, build, "demographic_fact", partition_by=["school_year_id"])
-    wh.write(b.school_totals_fact, build, "school_totals_fact", partition_by=["school_year_id"])
+    b.years, b.schools, b.roles, b.categories = (wh.read_version(n, tables[n]) for n in DIMENSIONS)
+    tables |= _write_facts(wh, b)
     quarantine = (directory_quarantine(b.src.raw("school_directory"))
                   .select(F.lit("school_directory").alias("source"), "reason",
                           F.to_json(F.struct("school_name", "raw_school_code", "district"))
@@ -157,63 +106,75 @@ def write_build(b: StarBuilder, wh: Warehouse, build: str) -> dict[str, int]:
                       F.lit("student_facts").alias("source"), "reason",
                       F.to_json(F.struct("school_year_id", "school_id", "code", "count"))
                       .alias("row"))))
-    wh.write(quarantine, build, "quarantine")
-    counts = {name: read_table(spark, build, name).count() for name in DIMENSIONS + FACTS}
-    counts["quarantine"] = wh.read(build, "quarantine").count()
-    return counts
+    return tables | {"quarantine": wh.write(quarantine, "quarantine")}
 
 
-def _latest_extraction(staff: DataFrame) -> str | None:
-    top = staff.agg(F.max("extracted_at").alias("m")).first()["m"]
-    return top and top.strftime("%Y-%m-%d %H:%M:%S.%f")
+def _latest_extraction(staff: DataFrame) -> int | None:
+    """The latest extraction time, in microseconds, so that no time zone takes part."""
+    return staff.agg(F.max(F.unix_micros("extracted_at"))).first()[0]
 
 
 def rebuild(spark: SparkSession, source_dir: str, root: str | None = None,
-            sources: HeadcountSources | None = None, mark: str | None = None
-            ) -> tuple[str, dict[str, int]]:
-    """Build, check and publish a new star; returns (build folder, row counts).
-
-    ``mark`` is the high mark to publish, by default the latest extraction among the staff rows.
-    """
+            sources: HeadcountSources | None = None, enforce_widths: bool = False) -> Build:
+    """Build, check and publish a new star from all tables in ``source_dir``, or from ``sources``."""
     wh = Warehouse(spark, root)
     src = sources or HeadcountSources(spark, source_dir)
-    b = StarBuilder(src)
-    build = wh.new_build()
-    counts = write_build(b, wh, build)
-    failures = check_star(read_star(spark, build))
-    if failures:
-        raise BuildCheckError("; ".join(failures))
-    wh.publish(build, counts, kind="rebuild", high_mark=mark or _latest_extraction(src.personnel))
-    views.register_views(read_star(spark, build))
-    return build, counts
+    tables = write_build(wh, StarBuilder(src))
+    build = _publish(wh, "rebuild", tables, {}, _latest_extraction(src.personnel), enforce_widths)
+    views.register_views(read_star(wh, build))
+    return build
 
 
 def rebuild_warehouse(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the whole star from the raw tables; one row per stored table with its rows."""
-    _, counts = rebuild(spark, source_dir, root)
+    counts = rebuild(spark, source_dir, root).row_counts()
     return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
 
 
-# ---------------------------------------------------------------- one year
+def restore(wh: Warehouse, name: str) -> Build:
+    """Make an earlier build, given by its name, the current one again; no table is copied or read."""
+    current = wh.current()
+    earlier = next((b for b in wh.builds() if b.name == name), None)
+    if earlier is None:
+        raise ValueError(f"no build {name}")
+    if current.tables == earlier.tables:
+        return current
+    return wh.publish(earlier.tables, "restore", earlier.high_mark, earlier.warnings)
+
+
+# ---------------------------------------------------------------- changed years
+
+def _partitions(ids: Sequence[int]) -> list[str]:
+    return [f"{YEAR}={i}" for i in ids]
+
 
-def replace_year(b: StarBuilder, wh: Warehouse, build: str, year: str) -> str:
-    """Publish a build like ``build`` whose facts of ``year`` come from ``b``'s sources.
+def _change_years(wh: Warehouse, build: Build, kind: str, ids: Sequence[int], written: dict[str, TableVersion],
+                  high_mark: int | None, **dimensions: TableVersion) -> Build:
+    """Publish ``build`` with the facts of some years replaced by those newly written."""
+    tables = build.tables | dimensions
+    for name in FACTS:
+        tables[name] = tables[name].split(_partitions(ids))[1].plus(written[name])
+    return _publish(wh, kind, tables, written, high_mark)
 
-    If the sources hold nothing for the year, the new build has no facts for it.
-    Returns the new build's folder.
+
+def _use_dimensions(b: StarBuilder, stored: Star, year: Column) -> None:
+    """Let a builder count for the stored schools, roles and categories, in some of the stored years."""
+    b.years = stored.school_year_dim.where(year)
+    b.schools, b.roles, b.categories = stored.school_dim, stored.role_type_dim, stored.demographic_dim
+
+
+def replace_year(b: StarBuilder, wh: Warehouse, year: str) -> Build:
+    """Replace the current build's facts of ``year`` by those that ``b``'s sources give.
+
+    If the sources hold nothing for the year, no facts of it are left. A year without a row in the
+    year dimension changes nothing.
     """
-    spark = b.src.spark
-    stored = read_star(spark, build)
-    b.years, b.schools = stored.school_year_dim, stored.school_dim
-    b.roles, b.categories = stored.role_type_dim, stored.demographic_dim
-    year_id = stored.school_year_dim.filter(F.col("name") == year).select(
-        F.col("id").alias("school_year_id"))
-    facts = {name: getattr(stored, name).join(year_id, "school_year_id", "left_anti").unionByName(
-                 getattr(b, name).join(year_id, "school_year_id", "left_semi")) for name in FACTS}
-    new_build = write_next_build(wh, stored, facts)
-    wh.publish(new_build, {name: read_table(spark, new_build, name).count() for name in FACTS},
-               kind="reload", high_mark=wh.current_mark())
-    return new_build
+    build = wh.current()
+    _use_dimensions(b, read_star(wh, build), F.col("name") == year)
+    ids = [r["id"] for r in b.years.select("id").collect()]
+    if not ids:
+        return build
+    return _change_years(wh, build, "reload", ids, _write_facts(wh, b), build.high_mark)
 
 
 def reload_school_year(spark: SparkSession, source_dir: str, cut: str = DEFAULT_CUT,
@@ -222,15 +183,40 @@ def reload_school_year(spark: SparkSession, source_dir: str, cut: str = DEFAULT_
 
     Returns the stored category fact afterwards (labelled).
     """
-    cut_ts = F.lit(cut).cast("timestamp")
-    early = HeadcountSources(spark, source_dir, staff_filter=F.col("extracted_at") <= cut_ts)
-    build, _ = rebuild(spark, source_dir, root, sources=early, mark=cut)
-    build = replace_year(StarBuilder(HeadcountSources(spark, source_dir)), Warehouse(spark, root),
-                         build, year)
-    star = read_star(spark, build)
+    root = root or run_dir(spark, "reload")
+    early = HeadcountSources(spark, source_dir, staff_filter=F.col("extracted_at") <= F.lit(cut).cast("timestamp"))
+    rebuild(spark, source_dir, root, sources=early)
+    wh = Warehouse(spark, root)
+    star = read_star(wh, replace_year(StarBuilder(HeadcountSources(spark, source_dir)), wh, year))
     return label_facts(star.demographic_fact, star)
 
 
+def add_year(b: StarBuilder, wh: Warehouse, year: str) -> Build:
+    """Add a school year to the current build: its row in the year dimension, its facts and totals.
+
+    Nothing changes if the build has the year already, or if ``b``'s sources do not name it.
+    """
+    build = wh.current()
+    stored = read_star(wh, build)
+    added = b.years.where(F.col("name") == year)
+    ids = [r["id"] for r in added.select("id").collect()]
+    if not ids or not stored.school_year_dim.where(F.col("name") == year).isEmpty():
+        return build
+    row = wh.write(added, "school_year_dim")
+    years = build.tables["school_year_dim"].plus(row)
+    stored.school_year_dim = wh.read_version("school_year_dim", years)
+    _use_dimensions(b, stored, F.col("name") == year)
+    return _change_years(wh, build, "add_year", ids, _write_facts(wh, b), build.high_mark, school_year_dim=years)
+
+
+def add_school_year(spark: SparkSession, source_dir: str, year: str = "2017-2018",
+                    root: str | None = None) -> DataFrame:
+    """Add ``year`` to the stored star from the raw tables; returns its district shares of all years."""
+    wh = Warehouse(spark, root)
+    build = add_year(StarBuilder(HeadcountSources(spark, source_dir)), wh, year)
+    return views.category_shares_by_district(read_star(wh, build))
+
+
 # ---------------------------------------------------------------- upsert
 
 def student_totals_upsert(spark: SparkSession, source_dir: str,
@@ -248,58 +234,46 @@ def student_totals_upsert(spark: SparkSession, source_dir: str,
                         ["total_teachers", "total_students"])
 
 
-# ---------------------------------------------------------------- incremental
+# ---------------------------------------------------------------- newer staff rows
 
-def refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> tuple[str, str]:
+def refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> Build:
     """Apply staff rows extracted after the published build's high mark.
 
-    Teacher facts and totals are recomputed from the raw rows for every
-    (year, building) touched by the new rows and replace the stored rows of
-    those keys in a new build.  It is published last, with the new high mark,
-    so a failed run is simply run again.
-    Returns (build folder, new high mark).
+    Teacher facts and totals are counted anew, from all rows, for every (year, building) that has new
+    rows, and take the place of the stored ones.  The new build is published last, with the new high
+    mark, so a failed run is simply run again.
     """
     wh = Warehouse(spark, root)
-    build = wh.current_build()
+    build = wh.current()
     if build is None:
         raise RuntimeError("no published build to refresh")
-    mark = wh.current_mark()
-    staff = HeadcountSources(spark, source_dir).raw("personnel")
-    new_rows = staff.filter(F.col("extracted_at") > F.lit(mark).cast("timestamp")) \
-        if mark else staff
-    top = new_rows.agg(F.max("extracted_at").alias("m")).collect()[0]["m"]
-    if top is None:
-        return build, mark
-    new_mark = top.strftime("%Y-%m-%d %H:%M:%S.%f")
-    window = F.col("extracted_at") <= F.lit(new_mark).cast("timestamp")
-    src = HeadcountSources(spark, source_dir, staff_filter=window)
-    stored = read_star(spark, build)
-    b = StarBuilder(src)
-    b.years, b.schools = stored.school_year_dim, stored.school_dim
-    b.roles, b.categories = stored.role_type_dim, stored.demographic_dim
-    touched = (StarBuilder(HeadcountSources(spark, source_dir, staff_filter=F.col("extracted_at")
-                                            > F.lit(mark).cast("timestamp")))
-               if mark else b)
-    touched.years = stored.school_year_dim
-    keys_bldg = touched.teachers.select("school_year_id", "bldgn").distinct()
-    keys = attach_school(keys_bldg, stored.school_dim)
-    # Recompute teacher facts and totals of the touched keys from all rows up to the mark.
-    teachers = b.teachers.join(keys_bldg, ["school_year_id", "bldgn"], "left_semi")
-    b.teachers = teachers
-    new_facts = b.teacher_facts()
-    new_teacher_totals = attach_school(
-        teacher_totals_by_building(teachers, from_attributes=False), stored.school_dim)
-    key_cols = ["school_year_id", "school_id"]
-    teacher_role = F.col("role_type_id") == F.lit(2)
-    old_facts = stored.demographic_fact
-    kept_facts = old_facts.join(keys, key_cols, "left_anti").unionByName(
-        old_facts.filter(~teacher_role).join(keys, key_cols, "left_semi"))
-    facts = kept_facts.unionByName(new_facts.select(*stored.demographic_fact.columns))
-    totals = column_upsert(stored.school_totals_fact, new_teacher_totals, key_cols, ["total_teachers"])
-    new_build = write_next_build(wh, stored, {"demographic_fact": facts, "school_totals_fact": totals})
-    counts = {name: read_table(spark, new_build, name).count() for name in FACTS}
-    wh.publish(new_build, counts, kind="refresh", high_mark=new_mark)
-    return new_build, new_mark
+    extracted = F.col("extracted_at")
+    newer = F.lit(True) if build.high_mark is None else extracted > F.timestamp_micros(F.lit(build.high_mark))
+    mark = _latest_extraction(HeadcountSources(spark, source_dir).raw("personnel").where(newer))
+    if mark is None:
+        return build
+    upto = extracted <= F.timestamp_micros(F.lit(mark))
+    stored = read_star(wh, build)
+    b, late = (StarBuilder(HeadcountSources(spark, source_dir, staff_filter=f)) for f in (upto, newer & upto))
+    for builder in (b, late):
+        _use_dimensions(builder, stored, F.lit(True))
+    touched = late.teachers.select(YEAR, "bldgn").distinct()
+    attributes = teacher_attributes(b.teachers.join(touched, [YEAR, "bldgn"], "left_semi"), include_identity=True)
+    staged = wh.write(attributes, STAGING, [YEAR])
+    b.teacher_attrs = wh.read_version(STAGING, staged)
+    ids = [int(f.rsplit("=", 1)[1]) for f in staged.folders]
+    if not ids:  # the new rows hold no teachers
+        return wh.publish(build.tables, "refresh", mark, build.warnings)
+
+    schools = attach_school(b.teacher_attrs.select(YEAR, "bldgn").distinct(), b.schools)
+    facts, totals = (wh.read_version(name, build.tables[name].split(_partitions(ids))[0]) for name in FACTS)
+    is_teacher = F.col("role_type_id") == TEACHER_ROLE_ID
+    facts = (facts.where(~is_teacher)
+             .unionByName(facts.where(is_teacher).join(schools, [YEAR, "school_id"], "left_anti"))
+             .unionByName(b.teacher_facts()))
+    totals = column_upsert(totals, b.teacher_totals, [YEAR, "school_id"], ["total_teachers"])
+    written = {name: wh.write(df, name, [YEAR]) for name, df in zip(FACTS, (facts, totals), strict=True)}
+    return _change_years(wh, build, "refresh", ids, written, mark)
 
 
 def incremental_star_refresh(spark: SparkSession, source_dir: str, cut: str = DEFAULT_CUT,
@@ -307,14 +281,54 @@ def incremental_star_refresh(spark: SparkSession, source_dir: str, cut: str = DE
     """Build from staff rows up to ``cut``, apply the later rows incrementally, and return
     the district category counts of the refreshed star."""
     root = root or run_dir(spark, "incremental")
-    cut_ts = F.lit(cut).cast("timestamp")
-    early = HeadcountSources(spark, source_dir, staff_filter=F.col("extracted_at") <= cut_ts)
-    rebuild(spark, source_dir, root, sources=early, mark=cut)
-    build, _ = refresh(spark, source_dir, root)
-    return views.category_counts_by_district(read_star(spark, build)).select(
+    early = HeadcountSources(spark, source_dir, staff_filter=F.col("extracted_at") <= F.lit(cut).cast("timestamp"))
+    rebuild(spark, source_dir, root, sources=early)
+    build = refresh(spark, source_dir, root)
+    return views.category_counts_by_district(read_star(Warehouse(spark, root), build)).select(
         "school_year", "district", "role", "type", "demographic", "demographic_count")
 
 
+# ---------------------------------------------------------------- a new staff extract
+
+def _year_prints(facts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per year, a number that changes with any teacher fact or teacher total."""
+    rows = facts.where(F.col("role_type_id") == TEACHER_ROLE_ID).select(
+        YEAR, F.xxhash64("school_id", "demographic_id").alias("print")).unionAll(
+        totals.where("total_teachers is not null").select(YEAR, F.xxhash64("school_id", F.lit(-1), "total_teachers")))
+    return rows.groupBy(YEAR).agg(F.sum(F.col("print").cast("decimal(38,0)")).alias("print"), F.count("*").alias("n"))
+
+
+def apply_extract(b: StarBuilder, wh: Warehouse) -> Build:
+    """Let a new full staff extract take the place of the one that the current build was made from.
+
+    ``b`` has the new extract as its staff rows.  Teachers missing in it leave the star, and new names,
+    buildings and attributes take effect, as no stable identifier would allow row by row.  Only the
+    years whose teacher facts or totals differ are written; student facts and totals stay as stored.
+    """
+    build = wh.current()
+    stored = read_star(wh, build)
+    _use_dimensions(b, stored, F.lit(True))
+    b.teacher_attrs = wh.read_version(STAGING, wh.write(b.teacher_attrs, STAGING, [YEAR]))
+    mark = _latest_extraction(b.src.personnel)
+    before = _year_prints(stored.demographic_fact, stored.school_totals_fact)
+    after = _year_prints(b.teacher_facts(), b.teacher_totals)
+    ids = sorted({r[YEAR] for r in before.exceptAll(after).unionAll(after.exceptAll(before)).collect()})
+    if not ids:
+        return build
+
+    in_years = F.col(YEAR).isin(ids)
+    students = stored.demographic_fact.where(in_years & (F.col("role_type_id") == STUDENT_ROLE_ID))
+    facts = students.unionByName(b.teacher_facts().where(in_years))
+    # A school that lost its teachers stays in the totals if it has students.
+    enrolled = students.select(YEAR, "school_id", F.lit(True).alias("enrolled")).distinct()
+    totals = (stored.school_totals_fact.where(in_years).join(enrolled, [YEAR, "school_id"], "left")
+              .where("enrolled or total_students is not null")
+              .select(YEAR, "school_id", F.lit(None).cast("long").alias("total_teachers"), "total_students"))
+    totals = column_upsert(totals, b.teacher_totals.where(in_years), [YEAR, "school_id"], ["total_teachers"])
+    written = {name: wh.write(df, name, [YEAR]) for name, df in zip(FACTS, (facts, totals), strict=True)}
+    return _change_years(wh, build, "extract", ids, written, mark)
+
+
 # ---------------------------------------------------------------- keys
 
 def stable_school_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -169,11 +169,20 @@ def test_repeated_directory_row_counts_twice(spark):
 def test_null_student_count_is_quarantined(spark):
     students = [STUDENT_ROWS[0][:6] + (None,) + STUDENT_ROWS[0][7:]] + STUDENT_ROWS[1:]
     folder = write_sources(spark, students=students)
-    quarantine = run_dir(spark, "edge-quarantine")
-    facts = h.demographic_fact(spark, folder, quarantine_output=quarantine).collect()
+    output = run_dir(spark, "edge-quarantine")
+    facts = h.demographic_fact(spark, folder, output).collect()
     assert len([r for r in facts if r["role"] == "Student"]) == 26
-    bad = spark.read.parquet(quarantine).collect()
+    bad = h.stored_table(spark, "demographic_fact", output, part="quarantine").collect()
     assert len(bad) == 1 and bad[0]["school_code"] == 101 and bad[0]["count"] is None
+    assert bad[0]["reason"] == "null_count"
+
+
+def test_running_a_job_again_replaces_its_table(spark):
+    output = run_dir(spark, "edge-replace")
+    h.school_dim(spark, write_sources(spark), output)
+    folder = write_sources(spark, directory=DIRECTORY[:1])
+    assert h.school_dim(spark, folder, output).count() == 1
+    assert h.stored_table(spark, "school_dim", output).count() == 1
 
 
 def test_repeated_student_row(spark):
