@@ -9,6 +9,7 @@ from rollbook.llm.byte_pair import decode_ids, encode_texts, vocabulary_path
 from rollbook.llm.near_duplicates import near_duplicates
 from rollbook.llm.packing import pack_documents
 from rollbook.llm.page_text import extract_main_text
+from rollbook.llm.periodic_runs import find_periodic_runs
 from rollbook.llm.repeats import remove_repeated_passages
 from rollbook.llm.secret_scan import scan_secrets
 from rollbook.llm.stored import bound_batches
@@ -107,3 +108,18 @@ def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("id").alias("vec_id"), "n_links", "component_id",
         F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"),
     )
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """The longest periodic run of each document, and digests of all its runs and of the collapsed text."""
+    found = find_periodic_runs(documents)
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    # Of runs of equal length, the first one; of these, the one with the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, (-r.start).alias("s"), (-r.period).alias("p"))))
+    top = found.withColumn("top", longest).withColumn("listed", F.concat_ws("", F.transform(lines, lambda x: F.concat(x, F.lit("\n")))))
+    return top.select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), (-F.col("top.s")).alias("start"),
+        F.col("top.length").alias("length"), (-F.col("top.p")).alias("period"),
+        F.expr("1000 * top.length div -top.p").alias("exponent_milli"),
+        F.sha2("listed", 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )
