@@ -31,7 +31,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Published split pattern of byte-level vocabularies: contractions, letters, numbers, the rest, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 REMEMBERED_PIECES = 300_000
-
+LONG_SPACE = 50_000
 
 
 def splitter() -> Callable[[str], list[str]]:
@@ -152,6 +152,19 @@ def compiled_codec(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def compiled_ids(path: str, text: str, special: bool = False) -> list[int]:
+    """Ids of a text from the compiled encoder; with `special`, a special token's own string gives that token.
+
+    Very long runs of white space exhaust the compiled encoder's stack, so texts that hold one take the
+    library's own codec.
+    """
+    if len(text) >= LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+        own = codec(path)
+        return (own.encode(text) if special else np.fromiter(chain.from_iterable(map(own.__getitem__, own.pieces(text))), np.int32)).tolist()
+    encoder = compiled_codec(path)
+    return encoder.encode(text, allowed_special="all") if special else encoder.encode_ordinary(text)
+
+
 def vocabulary_path(folder: str | None = None) -> str:
     """The vocabulary file in `folder`, or in the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)

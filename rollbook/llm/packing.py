@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.byte_pair import compiled_codec
+from rollbook.llm.byte_pair import compiled_ids
 from rollbook.llm.stored import bound_batches, stored
 from rollbook.llm.words import text_groups
 
@@ -66,11 +66,10 @@ def plan_slots(counts: dict[int, int], size: int) -> list[tuple[int, int, int, i
 
 def _pieces(path: str, size: int, end: int, with_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = compiled_codec(path).encode
         for group in text_groups(batches):
             rows: dict[str, list] = {n: [] for n in ("id", "piece", "start", "length", "ids_crc32", "ids")}
             for number, text in zip(group.column("id").to_pylist(), group.column("text").to_pylist(), strict=True):
-                ids = np.array([*encode(text or "", allowed_special="all"), end], "<u4")
+                ids = np.array([*compiled_ids(path, text or "", special=True), end], "<u4")
                 begin, stop = 0, (len(ids) - 1) % size + 1
                 for piece in range(-(-len(ids) // size)):
                     own = ids[begin:stop]

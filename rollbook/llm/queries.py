@@ -12,7 +12,8 @@ from rollbook.llm.page_text import extract_main_text
 from rollbook.llm.periodic_runs import find_periodic_runs
 from rollbook.llm.repeats import remove_repeated_passages
 from rollbook.llm.secret_scan import scan_secrets
-from rollbook.llm.stored import bound_batches
+from rollbook.llm.stored import bound_batches, stored
+from rollbook.llm.token_alignment import align_tokens, piece_vocabulary_path, weigh_links
 from rollbook.llm.toxicity import learn_toxicity, score_toxicity
 from rollbook.llm.vector_duplicates import vector_duplicates
 from rollbook.llm.vector_search import nearest_neighbours
@@ -123,3 +124,15 @@ def run_digests(documents: DataFrame) -> DataFrame:
         F.expr("1000 * top.length div -top.p").alias("exponent_milli"),
         F.sha2("listed", 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How two vocabularies' tokens line up in each document, and how common its links are in all documents."""
+    documents = spark.read.parquet(f"{source_dir}/documents.parquet")
+    aligned = align_tokens(documents, vocabulary_path(), piece_vocabulary_path())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    kept = stored(aligned.withColumn("groups_sha256", digest).drop("groups").withColumn(
+        "row", F.monotonically_increasing_id()), "aligned_tokens")
+    sums = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")]
+    return kept.drop("links", "times").join(weigh_links(kept), "row", "left").select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", *sums, "groups_sha256")
