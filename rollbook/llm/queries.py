@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.byte_pair import decode_ids, encode_texts, vocabulary_path
+from rollbook.llm.language_model import score_texts
 from rollbook.llm.near_duplicates import near_duplicates
 from rollbook.llm.packing import pack_documents
 from rollbook.llm.page_text import extract_main_text
@@ -136,3 +137,11 @@ def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     sums = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")]
     return kept.drop("links", "times").join(weigh_links(kept), "row", "left").select(
         F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", *sums, "groups_sha256")
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document; a tenth of the ids is held out of training."""
+    documents = spark.read.parquet(f"{source_dir}/documents.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    scored = score_texts(documents, ~held_out).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
