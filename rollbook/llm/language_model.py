@@ -7,8 +7,8 @@ probability. Contexts that training texts never had leave the decision to the ne
 
 All counts come from the distinct sequences of depth + 1 bytes, whose number grows far slower than the
 corpus. The tree is a table for each depth: sums go up to the shorter contexts, and mixed estimates come
-down, where a context has at most 256 longer ones. The most frequent sequences' scores are sent to all
-executors, up to a fixed number; texts meet the others in a join.
+down, where a context has at most 256 longer ones. The scores of frequent sequences are sent to all
+executors; texts meet the others in a join.
 
 As a yardstick, texts are also scored by their words' frequencies alone.
 """
@@ -28,7 +28,8 @@ from rollbook.llm.words import find_words, text_groups
 
 #: Bytes of context; a sequence of one more must fit 63 bits.
 DEPTH = 5
-#: So many sequences, and so many words, are sent to all executors at most (16 bytes each).
+#: Sequences, and words, with more than one in so many of all counts are sent to all executors. So there are
+#: never more of them than this number (16 bytes each), and none of the others is frequent in a join.
 FREQUENT_KEYS = 3_000_000
 #: A task passes its counts on when it has so many.
 COUNTS_AT_ONCE = 4_000_000
@@ -166,21 +167,6 @@ def sequence_scores(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
     return bits.join(one, "node").groupBy("key").agg(F.sum(F.log10(chance)).alias("score"))
 
 
-def most_frequent(table: DataFrame, most: int) -> Column:
-    """A condition on `n` that as many rows as possible meet, but no more than `most`.
-
-    Counts are compared by their order of magnitude, in steps of an eighth of a doubling.
-    """
-    step = F.floor(8 * F.log2(F.col("n") + 1.0))
-    room, least = most, None
-    for r in table.groupBy(step.alias("step")).agg(F.count("*").alias("rows")).orderBy(F.desc("step")).collect():
-        room -= r["rows"]
-        if room < 0:
-            break
-        least = r["step"]
-    return F.lit(False) if least is None else step >= least
-
-
 def _score(depth: int, tables: list):
     """Sums over each text's known keys (kind -1), and the keys that are not in the tables, with how often it has them."""
     names = ("row", "id", "kind", "key", "times", "n_known", "base_score", "score", "n_bytes", "n_tokens")
@@ -253,7 +239,8 @@ def score_texts(
     sequences = counts.where("kind = 0").select("key", "n")
     sequences = stored(sequence_scores(sequences, depth).join(sequences, "key").withColumnRenamed("score", "value"), "sequence_scores")
 
-    frequent = [most_frequent(table, frequent_keys) for table in (sequences, words)]
+    n_sequences = sequences.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    frequent = [F.col("n") > n / frequent_keys for n in (n_sequences, total)]
     sent = [_sent(table.where(own), "value") for table, own in zip((sequences, words), frequent, strict=True)]
     schema = ("row long, id long, kind int, key long, times long, n_known long, base_score double, score double, "
               "n_bytes long, n_tokens long")

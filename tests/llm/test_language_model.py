@@ -73,7 +73,7 @@ TEXTS = ["The cat sat on the mat.", "the  CAT\tsat", None, "", " \n ", "Ünïcod
          "The cat sat on the mat."]
 
 
-@pytest.mark.parametrize("frequent,depth", [(100_000, 3), (20, 3), (0, 2)])
+@pytest.mark.parametrize("frequent,depth", [(100_000, 3), (20, 3), (1, 2)])
 def test_scores_agree_with_a_plain_context_tree(spark, frequent, depth):
     ids = list(range(len(TEXTS) - 1)) + [0]
     frame = spark.createDataFrame(list(zip(TEXTS, ids, ["x"] * len(ids), strict=True)), "text string, doc_id long, score string")
