@@ -6,9 +6,9 @@ all of them before publishing a build costs a few scans, not a row-by-row loop.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,14 +33,16 @@ def check_foreign_key(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: s
                      F.col(fact_key) == F.col("_dim_key"), "left_anti")
 
 
-def check_max_length(df: DataFrame, widths: Mapping[str, int], table_name: str) -> DataFrame:
+def check_max_length(df: DataFrame, widths: Mapping[str, int], table_name: str,
+                     measure: Callable[[str], Column] = F.col) -> DataFrame:
     """(table_name, column_name, violations, example) for text longer than its width.
 
-    Length counts Unicode characters; ``example`` is the smallest offending value.
+    Length counts Unicode characters of what ``measure`` makes of a column, such as the
+    trimmed text; ``example`` is the smallest offending value as it stands.
     """
     aggs = []
     for c, w in widths.items():
-        too_long = F.length(F.col(c)) > w
+        too_long = F.length(measure(c)) > w
         aggs.append(F.struct(
             F.lit(c).alias("column_name"),
             F.sum(too_long.cast("long")).alias("violations"),

@@ -250,9 +250,9 @@ def teacher_fte_by_school(spark: SparkSession, source_dir: str) -> DataFrame:
     lo, hi = TEACHER_DUTIES
     years = b.years.select(F.col("id").alias("school_year_id"), F.col("name").alias("_y"))
     distinct_rows = (raw.filter(F.col("droot").between(lo, hi))
-                     .join(years, F.trim("SchoolYear") == F.col("_y"), "left_semi")
+                     .join(years, trim_label("SchoolYear") == F.col("_y"), "left_semi")
                      .distinct()
-                     .join(years, F.trim("SchoolYear") == F.col("_y")))
+                     .join(years, trim_label("SchoolYear") == F.col("_y")))
     fte = (distinct_rows.groupBy("school_year_id", "bldgn")
            .agg(F.sum(F.coalesce(F.col("asspct"), F.lit(0.0)) / 100.0).alias("fte"),
                 F.sum(F.col("asspct").isNull().cast("long")).alias("unknown_pct_rows")))

@@ -49,7 +49,7 @@ def stored_table(spark: SparkSession, table: str, output: str | None = None, par
     return wh.read(wh.current(), part or table)
 
 
-def _store(spark: SparkSession, df: DataFrame, table: str, output: str | None) -> DataFrame:
+def store_table(spark: SparkSession, df: DataFrame, table: str, output: str | None) -> DataFrame:
     """Replace the stored table and read it back."""
     return _tables(spark, table, output).replace(table, df)
 
@@ -58,12 +58,12 @@ def _store(spark: SparkSession, df: DataFrame, table: str, output: str | None) -
 
 def ingest_personnel(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """Store the staff extract conformed: one row per input row, nothing filtered."""
-    return _store(spark, HeadcountSources(spark, source_dir).personnel, "ingest_personnel", output)
+    return store_table(spark, HeadcountSources(spark, source_dir).personnel, "ingest_personnel", output)
 
 
 def ingest_students(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """Store the enrolment file conformed: counts widened, subtotal and name dropped."""
-    return _store(spark, HeadcountSources(spark, source_dir).students, "ingest_students", output)
+    return store_table(spark, HeadcountSources(spark, source_dir).students, "ingest_students", output)
 
 
 def ingest_school_directory(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
@@ -77,22 +77,22 @@ def ingest_school_directory(spark: SparkSession, source_dir: str, output: str |
 
 def demographic_dim(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """The nine categories with their ids, names, types and one-letter codes."""
-    return _store(spark, _builder(spark, source_dir).categories, "demographic_dim", output)
+    return store_table(spark, _builder(spark, source_dir).categories, "demographic_dim", output)
 
 
 def role_type_dim(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """The two roles, Student (1) and Teacher (2)."""
-    return _store(spark, _builder(spark, source_dir).roles, "role_type_dim", output)
+    return store_table(spark, _builder(spark, source_dir).roles, "role_type_dim", output)
 
 
 def school_year_dim(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """School years with both label spellings and start and end years."""
-    return _store(spark, _builder(spark, source_dir).years, "school_year_dim", output)
+    return store_table(spark, _builder(spark, source_dir).years, "school_year_dim", output)
 
 
 def school_dim(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """One keyed school per conformed directory row, repeats included."""
-    return _store(spark, _builder(spark, source_dir).schools, "school_dim", output)
+    return store_table(spark, _builder(spark, source_dir).schools, "school_dim", output)
 
 
 # ---------------------------------------------------------------- facts
@@ -195,7 +195,7 @@ def school_totals_fact(spark: SparkSession, source_dir: str, output: str | None
     """Store teacher and student totals side by side, one row per year and school."""
     b = _builder(spark, source_dir)
     totals = label_totals(b.school_totals_fact, b.star(), ["total_teachers", "total_students"])
-    return _store(spark, totals, "school_totals_fact", output)
+    return store_table(spark, totals, "school_totals_fact", output)
 
 
 # ---------------------------------------------------------------- views
@@ -267,7 +267,7 @@ def _district_filter(df: DataFrame, districts: Sequence[str] | None) -> DataFram
     return df.filter(district_key("district").isin(*wanted))
 
 
-def _save_report(spark: SparkSession, df: DataFrame, kind: str, output: str | None) -> DataFrame:
+def save_report(spark: SparkSession, df: DataFrame, kind: str, output: str | None) -> DataFrame:
     path = output or run_dir(spark, kind)
     report_export(df, path)
     return (spark.read.schema(df.schema).option("header", "true").option("quote", '"')
@@ -298,7 +298,7 @@ def district_report(spark: SparkSession, source_dir: str, year: str = DEFAULT_YE
                     districts: Sequence[str] | None = None, output: str | None = None) -> DataFrame:
     """Each district's student and teacher make-up for one year, saved as CSV in report order."""
     star = _builder(spark, source_dir).star()
-    return _save_report(spark, district_report_frame(star, year, districts),
+    return save_report(spark, district_report_frame(star, year, districts),
                         "reports/district_report", output)
 
 
@@ -311,7 +311,7 @@ def district_report_all_years(spark: SparkSession, source_dir: str,
     df = _district_filter(views.category_shares_by_district(star), districts)
     rows = df.orderBy("school_year", F.lower("district"), F.lower("role"), F.lower("type"),
                       F.lower("demographic"))
-    return _save_report(spark, rows, "reports/district_report_all_years", output)
+    return save_report(spark, rows, "reports/district_report_all_years", output)
 
 
 def school_report(spark: SparkSession, source_dir: str, year: str = DEFAULT_YEAR,
@@ -319,7 +319,7 @@ def school_report(spark: SparkSession, source_dir: str, year: str = DEFAULT_YEAR
     """Each school's student and teacher make-up for one year, saved as CSV in report order."""
     star = _builder(spark, source_dir).star()
     rows = school_report_frame(views.category_shares_by_school(star), year, districts)
-    return _save_report(spark, rows, "reports/school_report", output)
+    return save_report(spark, rows, "reports/school_report", output)
 
 
 def merged_name_shares(star) -> DataFrame:
@@ -364,4 +364,4 @@ def merged_name_school_report(spark: SparkSession, source_dir: str, year: str =
     """School report in which same-named schools of a district are merged into one."""
     star = _builder(spark, source_dir).star()
     rows = school_report_frame(merged_name_shares(star), year, districts)
-    return _save_report(spark, rows, "reports/merged_name_school_report", output)
+    return save_report(spark, rows, "reports/merged_name_school_report", output)

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import conform_code
+from rollbook.functions.text import conform_code, trim_label
 from rollbook.operators.keys import stable_key
 from rollbook.operators.linking import connected_components
 from rollbook.operators.sampling import stratified_sample
@@ -76,7 +76,7 @@ def teacher_years(spark: SparkSession, source_dir: str) -> DataFrame:
     lo, hi = TEACHER_DUTIES
     raw = src.raw("personnel")
     t = (raw.filter(F.col("droot").between(lo, hi))
-         .select(F.trim("SchoolYear").alias("school_year"),
+         .select(trim_label("SchoolYear").alias("school_year"),
                  conform_code("LastName").alias("last_name"), conform_code("cert").alias("cert"),
                  "bldgn", "droot", "asspct", "exp", conform_code("sex").alias("sex"),
                  conform_code("hispanic").alias("hispanic"), conform_code("race").alias("race"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import district_key, parse_school_code
+from rollbook.functions.text import district_key, parse_school_code, trim_label
 from rollbook.operators.checks import (
     check_foreign_key,
     check_max_length,
@@ -121,17 +121,15 @@ def raw_schema_violations(spark: SparkSession, source_dir: str) -> DataFrame:
                    .select(F.lit("school_directory").alias("table_name"),
                            F.lit("SchoolCode").alias("column_name"),
                            F.lit("not_integer").alias("rule"), "violations", "example"))
-    conformed = src.directory.select(F.col("school_name").alias("SchoolName"),
-                                     F.col("district").alias("LEAName"))
-    too_long = (check_max_length(conformed, {"SchoolName": NAME_WIDTH, "LEAName": NAME_WIDTH},
-                                 "school_directory")
+    too_long = (check_max_length(directory, {"SchoolName": NAME_WIDTH, "LEAName": NAME_WIDTH},
+                                 "school_directory", measure=F.rtrim)
                 .select("table_name", "column_name", F.lit("too_long").alias("rule"),
                         "violations", "example"))
 
     def unknown_year(table: str, label_col: str) -> DataFrame:
-        labels = years.select(F.trim(label_col).alias("_label"))
+        labels = years.select(trim_label(label_col).alias("_label"))
         raw = src.raw(table).select("SchoolYear")
-        return (raw.join(labels, F.trim("SchoolYear") == F.col("_label"), "left_anti")
+        return (raw.join(labels, trim_label("SchoolYear") == F.col("_label"), "left_anti")
                 .agg(F.count(F.lit(1)).alias("violations"), F.min("SchoolYear").alias("example"))
                 .select(F.lit(table).alias("table_name"), F.lit("SchoolYear").alias("column_name"),
                         F.lit("unknown_year").alias("rule"), "violations", "example"))
@@ -224,7 +222,7 @@ def implausible_student_counts(spark: SparkSession, source_dir: str) -> DataFram
         rule("null_count", any_null, null_long, null_long),
     )
     return (s.select(F.col("BuildingNumber").alias("building_number"),
-                     F.trim("SchoolYear").alias("school_year"),
+                     trim_label("SchoolYear").alias("school_year"),
                      F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("r"))
              .select("building_number", "school_year", "r.rule", "r.expected", "r.actual"))
 
@@ -234,7 +232,7 @@ def duplicate_student_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     s = HeadcountSources(spark, source_dir).raw("students")
     everything = F.struct(*[F.col(c) for c in s.columns])
     return (s.groupBy(F.col("BuildingNumber").alias("building_number"),
-                      F.trim("SchoolYear").alias("school_year"))
+                      trim_label("SchoolYear").alias("school_year"))
              .agg(F.count(F.lit(1)).alias("occurrences"),
                   F.count_distinct(everything).alias("distinct_versions"),
                   F.min("TotalEnrollment").cast("long").alias("min_total"),
@@ -338,10 +336,10 @@ def teacher_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFra
 def staff_reasons(raw: DataFrame, years: DataFrame) -> DataFrame:
     """Raw staff rows with ``reasons`` (validation failures, in REASONS order) and the
     long year name ``_year_name`` their label resolves to (NULL if none)."""
-    labels = (years.select(F.trim("name").alias("_label"), F.trim("name").alias("_year_name"))
-              .unionByName(years.select(F.trim("abbreviated").alias("_label"),
-                                        F.trim("name").alias("_year_name"))))
-    with_year = raw.join(labels, F.trim("SchoolYear") == F.col("_label"), "left").drop("_label")
+    labels = (years.select(trim_label("name").alias("_label"), trim_label("name").alias("_year_name"))
+              .unionByName(years.select(trim_label("abbreviated").alias("_label"),
+                                        trim_label("name").alias("_year_name"))))
+    with_year = raw.join(labels, trim_label("SchoolYear") == F.col("_label"), "left").drop("_label")
     race = F.upper(F.trim("race"))
     checks = [
         (REASONS[0], F.col("_year_name").isNull()),

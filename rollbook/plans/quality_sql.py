@@ -54,11 +54,11 @@ SELECT * FROM (
   WHERE NOT regexp_full_match(
       regexp_replace(regexp_replace(SchoolCode, '^=', ''), '^"(.*)"$', '\\1'), '[+-]?[0-9]+')
   UNION ALL
-  SELECT 'school_directory', 'SchoolName', 'too_long', CAST(count(*) AS BIGINT), min(school_name)
-  FROM dir WHERE length(school_name) > 50
+  SELECT 'school_directory', 'SchoolName', 'too_long', CAST(count(*) AS BIGINT), min(SchoolName)
+  FROM school_directory WHERE length(rtrim(SchoolName)) > 50
   UNION ALL
-  SELECT 'school_directory', 'LEAName', 'too_long', CAST(count(*) AS BIGINT), min(district)
-  FROM dir WHERE length(district) > 50
+  SELECT 'school_directory', 'LEAName', 'too_long', CAST(count(*) AS BIGINT), min(LEAName)
+  FROM school_directory WHERE length(rtrim(LEAName)) > 50
   UNION ALL
   SELECT 'personnel', 'SchoolYear', 'unknown_year', CAST(count(*) AS BIGINT), min(SchoolYear)
   FROM personnel WHERE trim(SchoolYear) NOT IN (SELECT name FROM years)

@@ -105,8 +105,11 @@ def district_counts(star: Star) -> DataFrame:
                          "school_year_id", "district_key"))
 
 
-def category_shares_by_school(star: Star) -> DataFrame:
-    """School category counts with their share of the school's role total for that year."""
+def category_shares_by_school(star: Star, keep=()) -> DataFrame:
+    """School category counts with their share of the school's role total for that year.
+
+    ``keep`` names further columns, such as the school's id.
+    """
     counts = category_counts_by_school(star)
     totals = school_counts(star).select("school_year_id", "school_id",
                                         "total_teachers", "total_students")
@@ -116,7 +119,7 @@ def category_shares_by_school(star: Star) -> DataFrame:
                   .select("school_year", "district", "school", "role", "type", "demographic",
                           "demographic_count",
                           rounded_share("demographic_count", "total").alias("percent"),
-                          F.col("total").cast("long").alias("total"), "school_code"))
+                          F.col("total").cast("long").alias("total"), "school_code", *keep))
 
 
 def category_shares_by_district(star: Star) -> DataFrame:

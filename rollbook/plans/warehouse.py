@@ -37,7 +37,7 @@ from rollbook.plans.star import (
     label_totals,
     teacher_attributes,
 )
-from rollbook.plans.star_rules import BUILD_CONSTRAINTS
+from rollbook.plans.star_rules import BUILD_CONSTRAINTS, STAR_CONSTRAINTS
 from rollbook.sources.ingest import directory_quarantine
 from rollbook.sources.warehouse import Build, TableVersion, Warehouse, run_dir
 
@@ -57,6 +57,15 @@ def check_star(star: Star) -> list[Row]:
     return broken_constraints({n: getattr(star, n) for n in DIMENSIONS + FACTS}, BUILD_CONSTRAINTS).collect()
 
 
+def audit_star(wh: Warehouse, build: Build | None = None) -> DataFrame:
+    """Rows of a stored star, by default the current one, that break what its tables declare.
+
+    Gives (table_name, column_name, rule, violations) from one read of each table.
+    """
+    star = read_star(wh, build)
+    return broken_constraints({n: getattr(star, n) for n in DIMENSIONS + FACTS}, STAR_CONSTRAINTS)
+
+
 def read_star(wh: Warehouse, build: Build | None = None) -> Star:
     """The stored star of a build, by default the current one."""
     build = build or wh.current()

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from rollbook.sources.export import read_spreadsheet_csv, report_export, spreadsheet_csv_export
 from rollbook.sources.files import compressed_load, delimited_import, write_delimited
-from rollbook.sources.jdbc import export_table_csv, jdbc_scan, jdbc_write
+from rollbook.sources.jdbc import export_table_csv, jdbc_scan, jdbc_write, key_ranges
 from rollbook.sources.warehouse import run_dir
 from tests.support import assert_same_rows
 
@@ -68,8 +68,13 @@ def test_jdbc_scan_and_export(spark):
                                      "CAST(\"code\" AS VARCHAR(64)) < '103'",
                                      "CAST(\"code\" AS VARCHAR(64)) >= '103'"])
     assert_same_rows(by_parts.collect(), ODD_ROWS)
+    for parts in (1, 2, 3, 50):
+        ranges = key_ranges(spark, url, "odd_rows", 'CAST("code" AS VARCHAR(64))', parts, driver=driver)
+        split = jdbc_scan(spark, url, "odd_rows", driver=driver, predicates=ranges)
+        assert min(parts, 3) <= split.rdd.getNumPartitions() <= 7
+        assert_same_rows(split.collect(), ODD_ROWS)
     path = run_dir(spark, "test-export")
-    export_table_csv(spark, url, "odd_rows", path, driver=driver)
+    export_table_csv(spark, url, "odd_rows", path, driver=driver, predicates=ranges)
     back = read_spreadsheet_csv(spark, path, columns=["name", "code", "note"]).collect()
     assert_same_rows(back, ODD_ROWS)
 
