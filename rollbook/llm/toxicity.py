@@ -100,22 +100,49 @@ def marginals(scores: np.ndarray, first: np.ndarray, changes: np.ndarray) -> tup
     return both[1] / both.sum(axis=0), (pairs / pairs.sum(axis=(0, 1))).sum(axis=2)
 
 
-def telling_words(features: np.ndarray, word: np.ndarray, document: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Which words have a feature that toxic documents hold and others hardly do."""
+@dataclass
+class Sample:
+    """Some labelled texts as numbers: features of their different words, and for each token its word and text."""
+
+    features: np.ndarray
+    word: np.ndarray
+    document: np.ndarray
+    first: np.ndarray
+    toxic: np.ndarray
+
+
+def labelled_samples(texts: list[str], labels: list[int]) -> list[Sample]:
+    """The texts in groups of bounded size, which the fit goes through one by one."""
+    samples = []
+    for group in text_groups(iter([pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string()), "toxic": pa.array(labels, pa.int64())})])):
+        words = find_words(group.column("text"), separators=SEPARATORS)
+        counts = np.diff(words.first)
+        _, at, word = np.unique(words.hashes, return_index=True, return_inverse=True)
+        features = token_features(Words(words.data, words.starts[at], words.ends[at], words.hashes[at], words.first))
+        samples.append(Sample(
+            features, word.astype(np.int32), np.repeat(np.arange(len(counts), dtype=np.int32), counts),
+            words.first[:-1][counts > 0], np.array(group.column("toxic")) > 0))
+    return samples
+
+
+def telling_features(samples: list[Sample]) -> np.ndarray:
+    """Which features toxic documents hold and others hardly do."""
     size = 1 << FEATURE_BITS
-    word, document = np.divmod(np.unique(word * len(toxic) + document), len(toxic))
-    held = np.unique(document[:, None] * size + features[word])
-    is_toxic = toxic[held // size]
-    bad, good = (np.bincount(held[own] % size, minlength=size) for own in (is_toxic, ~is_toxic))
-    share = max(toxic.mean(), 1e-9)
+    bad, good = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    for s in samples:
+        word, document = np.divmod(np.unique(s.word.astype(np.int64) * len(s.toxic) + s.document), len(s.toxic))
+        held = np.unique(document[:, None] * size + s.features[word])
+        is_toxic = s.toxic[held // size]
+        bad += np.bincount(held[is_toxic] % size, minlength=size)
+        good += np.bincount(held[~is_toxic] % size, minlength=size)
+    share = max(sum(s.toxic.sum() for s in samples) / max(sum(len(s.toxic) for s in samples), 1), 1e-9)
     both = np.maximum(bad + good, 1)
     rate = bad / both
     with np.errstate(divide="ignore", invalid="ignore"):
         evidence = bad * np.log(rate / share) + np.where(good > 0, good * np.log((1 - rate) / max(1 - share, 1e-9)), 0)
     ratio = (bad + 0.5) / (good + 0.5) * (1 - share) / share
     tested = max((both >= 4).sum(), 2)  # of so many features, about one passes by chance
-    telling = (rate > share) & (evidence >= math.log(tested)) & (ratio >= LEAST_RATIO)
-    return telling[features].any(axis=1)
+    return (rate > share) & (evidence >= math.log(tested)) & (ratio >= LEAST_RATIO)
 
 
 def document_curve(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -131,27 +158,31 @@ def document_curve(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 def fit_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
     """Fit the field and the document curve on labelled texts."""
-    words = find_words(pa.array(texts, pa.string()), separators=SEPARATORS)
-    toxic = np.array(labels, bool)
-    document = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    first = words.first[:-1][np.diff(words.first) > 0]
-    _, at, word = np.unique(words.hashes, return_index=True, return_inverse=True)
-    features = token_features(Words(words.data, words.starts[at], words.ends[at], words.hashes[at], words.first))
-    marked = toxic[document] & telling_words(features, word, document, toxic)[word]
-    inner = np.setdiff1d(np.arange(1, len(marked)), first)
-    seen = np.bincount(2 * marked[inner - 1] + marked[inner], minlength=4).reshape(2, 2)
+    samples = labelled_samples(texts, labels)
+    telling = telling_features(samples)
+    marks = [s.toxic[s.document] & telling[s.features].any(axis=1)[s.word] for s in samples]
+    seen = np.zeros((2, 2))
+    for s, marked in zip(samples, marks, strict=True):
+        inner = np.setdiff1d(np.arange(1, len(marked)), s.first)
+        seen += np.bincount(2 * marked[inner - 1] + marked[inner], minlength=4).reshape(2, 2)
     weights, changes = np.zeros(1 << FEATURE_BITS), np.log((seen + [[1, 0.1]]) / (seen + [[1, 0.1]]).sum(axis=1, keepdims=True))
+    model = ToxicityModel(weights, changes, np.zeros(2))
     sums = [np.full_like(weights, 1e-8), np.full_like(changes, 1e-8)]
-    for _ in range(ROUNDS if marked.any() else 0):
-        chance, pairs = marginals(weights[features].sum(axis=1)[word], first, changes)
-        missing = np.repeat(np.bincount(word, marked - chance, len(features)), features.shape[1])
-        slopes = np.bincount(features.ravel(), missing, len(weights)) - SHRINKAGE * weights, seen - pairs
+    for _ in range(ROUNDS if any(marked.any() for marked in marks) else 0):
+        slopes = [-SHRINKAGE * weights, seen.copy()]
+        for s, marked in zip(samples, marks, strict=True):
+            chance, pairs = marginals(weights[s.features].sum(axis=1)[s.word], s.first, changes)
+            missing = np.repeat(np.bincount(s.word, marked - chance, len(s.features)), s.features.shape[1])
+            slopes[0] += np.bincount(s.features.ravel(), missing, len(weights))
+            slopes[1] -= pairs
         for values, slope, total in zip((weights, changes), slopes, sums, strict=True):
             total += slope**2
             values += STEP * slope / np.sqrt(total)
-    model = ToxicityModel(weights, changes, np.zeros(2))
-    chance, _ = marginals(weights[features].sum(axis=1)[word], first, changes)
-    model.curve = document_curve(np.bincount(document, chance**2, len(texts)), toxic)
+    evidence = [np.zeros(0)]
+    for s in samples:
+        chance, _ = marginals(weights[s.features].sum(axis=1)[s.word], s.first, changes)
+        evidence.append(np.bincount(s.document, chance**2, len(s.toxic)))
+    model.curve = document_curve(np.concatenate(evidence), np.array(labels, bool))
     return model
 
 
