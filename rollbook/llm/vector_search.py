@@ -3,8 +3,10 @@
 Vectors are dealt into lists around centroids. Within a probed list they are rotated at random and
 compared with the queries one block of columns at a time. After each block a hypothesis test
 scales the partial distance up to all dimensions; if it is too large for the query's bound, the pair
-is abandoned. A query's own list is scanned first and gives the bound for its other lists. What
-survives is measured on the original vectors in double precision.
+is abandoned. The nearest lists that together hold enough vectors are scanned first and give the
+query's bound. Of the others, a query probes each list whose ball around its centroid reaches into
+that bound, so lists are left out only if they cannot hold a nearer vector. What survives is measured
+on the original vectors in double precision.
 """
 
 from __future__ import annotations
@@ -22,21 +24,20 @@ from rollbook.llm.vectors import matrix, rotation, usable_vectors, whole_runs
 
 #: Centroids are fitted on about so many vectors, drawn by their hash; every vector is indexed.
 SAMPLE_VECTORS = 20_000
+#: Larger tables have longer lists, which are scanned in blocks.
 MOST_LISTS = 4096
-#: Share of the lists that a query probes.
-PROBED_SHARE = 0.5
 COLUMN_BLOCK = 16
 #: Standard errors by which a partial distance must miss the bound before a pair is abandoned.
-SIGNIFICANCE = 2.1
+SIGNIFICANCE = 2.5
 BLOCK_VECTORS, BLOCK_QUERIES = 4096, 512
 RUN = ["list", "vector_block", "query_block"]
 
 
 def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> np.ndarray:
-    """Centroids of k-means over the sample; an empty list keeps its last centroid."""
+    """Centroids of k-means over distinct vectors; an empty list keeps its last centroid."""
     centroids = sample[np.random.default_rng(lists).choice(len(sample), lists, replace=False)]
     for _ in range(rounds):
-        near = nearest_lists(sample, centroids, 1)[:, 0]
+        near = list_distances(sample, centroids).argmin(axis=1)
         counts = np.bincount(near, minlength=lists)
         sums = np.zeros_like(centroids)
         np.add.at(sums, near, sample)
@@ -44,23 +45,46 @@ def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> np.ndarray
     return centroids
 
 
-def nearest_lists(vectors: np.ndarray, centroids: np.ndarray, n: int) -> np.ndarray:
-    """The `n` lists with the nearest centroids, nearest first."""
-    away = (centroids**2).sum(axis=1) - 2 * vectors @ centroids.T
-    if n == 1:
-        return away.argmin(axis=1)[:, None]
-    some = np.argpartition(away, n - 1, axis=1)[:, :n] if n < len(centroids) else np.argsort(away, axis=1)
-    return np.take_along_axis(some, np.take_along_axis(away, some, 1).argsort(axis=1), 1)
+def list_distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Distances of the vectors from all centroids."""
+    squares = (vectors**2).sum(axis=1)[:, None] + (centroids**2).sum(axis=1) - 2 * vectors @ centroids.T
+    return np.sqrt(np.maximum(squares, 0))
 
 
-def _assign(centroids: np.ndarray, n: int):
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _place(centroids: np.ndarray):
+    """Add the nearest `list` of each vector, and how far `away` its centroid is."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                near = nearest_lists(matrix(batch.column("vector")).astype(np.float64), centroids, n)
-                yield batch.append_column("lists", pa.array(list(near.astype(np.int32)), pa.list_(pa.int32())))
+                away = list_distances(matrix(batch.column("vector")).astype(np.float64), centroids)
+                yield batch.append_column("list", pa.array(away.argmin(axis=1), pa.int32())).append_column(
+                    "away", pa.array(away.min(axis=1)))
 
-    return assign
+    return place
+
+
+def first_lists(away: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
+    """For each query, which of the lists are the nearest that together hold more than `n` vectors."""
+    order = away.argsort(axis=1, kind="stable")
+    before = np.cumsum(counts[order], axis=1) - counts[order]
+    chosen = np.zeros(away.shape, bool)
+    np.put_along_axis(chosen, order, before <= n, axis=1)
+    return chosen
+
+
+def _probe(centroids: np.ndarray, numbers: np.ndarray, counts: np.ndarray, radii: np.ndarray, n: int, first: bool):
+    """Add the `lists` that each query scans first, or else those that its bound then leaves."""
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                away = list_distances(matrix(batch.column("vector")).astype(np.float64), centroids)
+                chosen = first_lists(away, counts, n)
+                if not first:
+                    reach = np.sqrt(batch.column("bound").to_numpy())[:, None]
+                    chosen = ~chosen & (away - radii <= reach * (1 + 1e-9) + 1e-6)
+                yield batch.append_column("lists", pa.array([numbers[c] for c in chosen], pa.list_(pa.int32())))
+
+    return probe
 
 
 def scan(queries: np.ndarray, vectors: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,14 +142,14 @@ def _search(n: int):
 
 def nearest_neighbours(
     table: DataFrame, is_query: str, n: int = 10, id_column: str = "vec_id", vector_column: str = "embedding",
-    probed_share: float = PROBED_SHARE,
 ) -> DataFrame:
     """The `n` nearest vectors found for each row for which the SQL condition `is_query` holds.
 
     Returns `query_id`, `rank` (from 1), `id` and `score`, the Euclidean distance; ties go to the
     smaller id. Rows with the query's own id are no candidates, nor are rows without an id or
     vectors that cannot be compared. Vectors must have the length that most of the sample has;
-    others take no part. An empty table gives no rows.
+    others take no part. A query with fewer than `n` candidates gets all of them. An empty table gives
+    no rows.
     """
     spark = table.sparkSession
     bound_batches(spark)
@@ -143,15 +167,20 @@ def nearest_neighbours(
     share = min(1.0, SAMPLE_VECTORS / total)
     drawn = F.pmod(F.xxhash64("id", "vector"), F.lit(1 << 20)) < math.ceil(share * (1 << 20))
     sample = np.array([r["vector"] for r in rows.where(drawn).select("vector").limit(2 * SAMPLE_VECTORS).collect()], np.float64)
-    lists = min(len(sample), MOST_LISTS, math.ceil(math.sqrt(total)))
-    centroids = fit_centroids(sample, lists)
-    probed = max(1, math.ceil(probed_share * lists))
+    sample = np.unique(sample, axis=0)
+    centroids = fit_centroids(sample, min(len(sample), MOST_LISTS, math.ceil(math.sqrt(total))))
 
     placed = stored(rows.mapInArrow(
-        _assign(centroids, 1), "id long, vector array<float>, asked boolean, lists array<int>"
-    ).select("id", "vector", "asked", F.col("lists")[0].alias("list")), "vector_lists")
-    queries = stored(placed.where("asked").select("id", "vector").mapInArrow(
-        _assign(centroids, probed), "id long, vector array<float>, lists array<int>"), "vector_queries")
+        _place(centroids), "id long, vector array<float>, asked boolean, list int, away double"), "vector_lists")
+    filled = placed.groupBy("list").agg(F.count("*").alias("n"), F.max("away").alias("radius")).orderBy("list").collect()
+    numbers, counts, radii = (np.array([r[k] for r in filled]) for k in ("list", "n", "radius"))
+    queries = placed.where("asked").select("id", "vector", F.lit(float("inf")).alias("bound"))
+
+    def probing(asking: DataFrame, first: bool) -> DataFrame:
+        """A row for each query (id, vector, bound) and `list` that it scans."""
+        probe = _probe(centroids[numbers], numbers.astype(np.int32), counts, radii, n, first)
+        return asking.mapInArrow(probe, "id long, vector array<float>, bound double, lists array<int>").select(
+            "id", "vector", "bound", F.explode("lists").alias("list"))
 
     def search(wanted: DataFrame) -> DataFrame:
         """Scan the lists that the rows (id, vector, bound, list) of `wanted` name."""
@@ -173,11 +202,9 @@ def nearest_neighbours(
         order = Window.partitionBy("query_id").orderBy("score", "id")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
 
-    home = queries.select("id", "vector", F.lit(float("inf")).alias("bound"), F.col("lists")[0].alias("list"))
-    near = stored(best(search(home)).select("query_id", "id", "score"), "near_vectors")
+    near = stored(best(search(probing(queries, True))).select("query_id", "id", "score"), "near_vectors")
     bounds = near.groupBy("query_id").agg(
-        F.when(F.count("*") >= n, F.max("score") * F.max("score")).otherwise(float("inf")).alias("bound"))
-    rest = queries.join(bounds, queries["id"] == bounds["query_id"], "left").select(
-        "id", "vector", F.coalesce("bound", F.lit(float("inf"))).alias("bound"),
-        F.explode(F.slice("lists", 2, lists)).alias("list"))
-    return best(near.unionAll(search(rest))).select("query_id", "rank", "id", "score")
+        F.when(F.count("*") >= n, F.max("score") * F.max("score")).otherwise(float("inf")).alias("found"))
+    bounded = queries.join(bounds, queries["id"] == bounds["query_id"], "left").select(
+        "id", "vector", F.coalesce("found", "bound").alias("bound"))
+    return best(near.unionAll(search(probing(bounded, False)))).select("query_id", "rank", "id", "score")
