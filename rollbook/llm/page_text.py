@@ -1,12 +1,15 @@
-"""Main text of web pages, from article elements or else from page templates deduced for each host.
+"""Main text of web pages, from page templates deduced for each host.
 
-Where a page has an article or main element, that holds its main text. The template is deduced from the
-host's other pages, and only for them. Elements, told apart by their path from the root, and text blocks
-are tokens. Tokens that share their occurrence vector over these pages form an equivalence class. Text in
-the class of the element around it is a label and belongs to the template, as does text that stands once
-on nearly every page. Other text fills slots. Classes nest as their elements do, so pages of one host may
-have layouts of their own. A page's main slots are those below the innermost element that its layout has
-once and that holds most of the text outside links on the pages that have it.
+Elements, told apart by their path from the root, and text blocks are tokens. Tokens that share their
+occurrence vector over the host's pages form an equivalence class. Text in the class of the element
+around it is a label and belongs to the template, as does text that stands once on nearly every page.
+Other text fills slots. Classes nest as their elements do, so pages of one host may have layouts of their
+own. A page's main slots are those below the innermost element that its layout has once and that holds
+most of the text outside links on the pages that have it.
+
+Article and main elements are evidence for where the main slots end: if the template's element lies in
+one, all of that belongs to the main text, and if it holds some, only they do. Pages without a template,
+such as the only page of a host, have nothing but this evidence.
 
 Pages with the same text, links aside, are copies and count as one page, so no text gets into
 the template by being copied.
@@ -38,16 +41,16 @@ TEMPLATE_SHARE = 0.2
 FIXED_SHARE, FIXED_PAGES = 0.9, 5
 #: ... but stays on pages of whose text this would take more than so much.
 MOST_FIXED = 0.5
-#: Share of the text outside links that an element must hold to be the main element of pages that name none.
+#: Share of the text outside links that an element must hold to be the main element.
 MAIN_SHARE = 0.6
 #: Elements that may be it. Others, such as a long quotation, are part of a text.
-CONTAINERS = frozenset("body div section td center".split())
+CONTAINERS = frozenset("article body center div form main section td".split())
 MENU_LINKS = 0.6
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>", re.S
 )
-NAMED = re.compile(r"\b(class|id|role|itemprop|hidden|style)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style noscript template iframe title textarea svg".split())
 INLINE = frozenset(
@@ -59,7 +62,7 @@ SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
 ENCLOSING = frozenset("body article main section div ul ol dl table blockquote aside nav header footer form".split())
 #: Elements nested deeper count as the one around them, as in browsers.
 DEEPEST = 512
-ASIDE = frozenset("nav aside footer form button select dialog menu head".split())
+ASIDE = frozenset("nav aside footer button select label legend dialog menu head".split())
 ASIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|cookies?|consent|"
     r"notice|alert|popup|modal|newsletter|subscribe|signup|login|search|shar(?:e|ing)|social|related|recommend\w*|comments?|"
@@ -74,7 +77,7 @@ class Element:
     """An open element: its path as a hash, and what holds for the text in it.
 
     `article` is the outermost article or main element around the text, `doubtful` are the elements around
-    it that only their names make asides. Both may be the element itself.
+    it that only their names make asides, forms included. Both may be the element itself.
     """
 
     name: str
@@ -112,7 +115,7 @@ def _hash(*parts: object) -> int:
 
 def _opened(above: Element, name: str, rest: str) -> Element:
     """The element that a tag opens within another."""
-    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMED.finditer(rest)} if rest else {}
+    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(rest)} if rest else {}
     names = " ".join(found[k] for k in ("class", "id", "role") if k in found)
     aside = above.aside or name in ASIDE or "hidden" in found or bool(HIDDEN.search(found.get("style", "")))
     shape = re.sub(r"\d+", "0", found.get("class", ""))
@@ -121,7 +124,7 @@ def _opened(above: Element, name: str, rest: str) -> Element:
     if not above.article and (name in ("article", "main") or found.get("role") == "main" or found.get("itemprop") == "articleBody"):
         element.article = element
     if name not in ("html", "body") and not aside and (
-        ASIDE_NAME.search(names) or (not above.article and (name == "header" or HEADER_NAME.search(names)))
+        name == "form" or ASIDE_NAME.search(names) or (not above.article and (name == "header" or HEADER_NAME.search(names)))
     ):
         element.doubtful += (element,)
     return element
@@ -130,7 +133,7 @@ def _opened(above: Element, name: str, rest: str) -> Element:
 def _outside_asides(blocks: list[Block]) -> list[Block]:
     """Leave out the text of elements that their names make asides.
 
-    A name such as "has-sidebar" may also stand on what surrounds the sidebar. So an element is no aside if
+    A name such as "has-sidebar" may also stand on what surrounds the sidebar, and a form may surround the whole page. So an element is no aside if
     it is an article or main element, holds the page's largest one, or holds most of the text outside links.
     """
     if not any(b.around[-1].doubtful for b in blocks):
@@ -215,7 +218,7 @@ def _content(blocks: list[Block]) -> int:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page without an article element, named by its content, its tokens with their occurrences and text lengths.
+    """For each page, named by its content, its tokens with their occurrences and text lengths.
 
     Token 0 is the page itself. `around` is the element that holds a text.
     """
@@ -223,8 +226,6 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: dict[str, list] = {n: [] for n in TOKEN_SCHEMA.names}
         for host, html in zip(*(group.column(n).to_pylist() for n in ("host", "text")), strict=True):
             blocks = page_blocks(html or "")
-            if any(block.main for block in blocks):
-                continue
             page, page_plain = _content(blocks), sum(block.plain for block in blocks)
             tokens: dict[tuple, list] = {(0, False): [0, 0, 1, 0, 0, False]}
             seen = {id(block.around[0]) for block in blocks}
@@ -253,7 +254,7 @@ TOKEN_SCHEMA = pa.schema([
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """A row for each `host` of the rows (host, text) that has pages without an article element.
+    """A row for each `host` of the rows (host, text).
 
     `mains` are paths of main elements, `menus` are paths of elements that mostly hold links, and `fixed`
     are the hashes of text that belongs to the template.
@@ -291,15 +292,18 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str, mains: set[int] | None, menus: set[int], fixed: set[int]) -> str:
-    """Join the blocks of a page that stand in its article element or the main slots of its host's template."""
+    """Join the blocks of a page that fill the main slots of its host's template."""
     blocks = page_blocks(html)
-    own = [b for b in blocks if b.main]
-    if not own:
-        held: Counter[tuple[int, int]] = Counter()
-        for block in blocks if mains else ():
-            held.update({(n, path): block.plain for n, path in enumerate(block.paths) if path in mains})
-        _, main = max(held, key=lambda place: (place[0], held[place]), default=(0, blocks[0].paths[0] if blocks else 0))
-        own = [b for b in blocks if main in b.paths]
+    held: Counter[tuple[int, int]] = Counter()
+    for block in blocks if mains else ():
+        held.update({(n, path): block.plain for n, path in enumerate(block.paths) if path in mains})
+    _, main = max(held, key=lambda place: (place[0], held[place]), default=(0, blocks[0].paths[0] if blocks else 0))
+    own = [b for b in blocks if main in b.paths]
+    articles = {e.article for b in own for e in b.around if e.path == main and e.article}
+    named = [b for b in blocks if b.around[-1].article in articles] if articles else [b for b in own if b.main]
+    if named:
+        own = named
+    else:
         own = [b for b in own if not menus.intersection(b.paths)]
         left = [b for b in own if _hash(b.paths[-1], b.text) not in fixed] if fixed else own
         if sum(len(b.text) for b in left) >= (1 - MOST_FIXED) * sum(len(b.text) for b in own):

@@ -97,3 +97,29 @@ def test_text_that_varies_outside_the_main_element(spark):
     rows.append((20, "http://h.example/", f"<body><article><p>{words(20)}</article></body>"))
     got = {r["id"]: r["text"] for r in extract_main_text(pages_frame(spark, rows)).collect()}
     assert got == {i: f"{words(i)}\n\n{words(i + 100)}" for i in range(20)} | {20: words(20)}
+
+
+def test_attributes_and_forms_around_the_text():
+    for around in ("form method=post", 'div aria-hidden="false"', 'div data-state="hidden"', "div data-hidden", "div title='a hidden place'"):
+        name = around.split()[0]
+        for inner in ("article", "div"):
+            html = f"<body><{around}><{inner}><p>{words(1)}</{inner}><form><label>Name</label> Search here</form></{name}></body>"
+            assert main_text(html, None, set(), set()) == words(1), around
+    assert main_text(f"<div hidden><p>Gone</div><div><p>{words(1)}</div>", None, set(), set()) == words(1)
+
+
+def test_given_pages_keep_their_text_without_article_elements(spark):
+    rows = [(i, u, h) for i, u, h in table_rows("pages", "page_id", "url", "html")]
+    bare = [(i, u, re.sub("</?article[^>]*>", "", h or "")) for i, u, h in rows]
+    one, two = ({r["id"]: r["text"] for r in extract_main_text(pages_frame(spark, x)).collect()} for x in (rows, bare))
+    assert sum(one[i] == two[i] for i in one) >= 0.95 * len(one)
+
+
+def test_template_leaves_out_articles_beside_the_main_element(spark):
+    def page(i):
+        more = "".join(f"<article><p>Teaser {i + k} of another story</article>" for k in range(3))
+        return f"<body><div class=story><h2>Title {i}</h2><p>{words(i)}<p>{words(i + 100)}</div><div class=more>{more}</div></body>"
+
+    rows = [(i, "http://i.example/", page(i)) for i in range(12)]
+    got = {r["id"]: r["text"] for r in extract_main_text(pages_frame(spark, rows)).collect()}
+    assert got == {i: f"Title {i}\n\n{words(i)}\n\n{words(i + 100)}" for i in range(12)}
