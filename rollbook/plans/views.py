@@ -37,7 +37,7 @@ def _school_districts(star: Star) -> DataFrame:
                                   district_key("district").alias("district_key"))
 
 
-def _district_names(star: Star) -> DataFrame:
+def district_names(star: Star) -> DataFrame:
     """One shown spelling (the smallest) per district key.
 
     Taken from the small school dimension and joined after aggregating, so the
@@ -72,7 +72,7 @@ def category_counts_by_district(star: Star) -> DataFrame:
     keyed = (star.demographic_fact.join(_school_districts(star), "school_id")
              .groupBy("school_year_id", "district_key", "role_type_id", "demographic_id")
              .agg(F.sum("count").alias("demographic_count")))
-    return (keyed.join(_district_names(star), "district_key")
+    return (keyed.join(district_names(star), "district_key")
                  .join(_years(star), "school_year_id").join(_roles(star), "role_type_id")
                  .join(_categories(star), "demographic_id")
                  .select("school_year", "district", "role", "type", "demographic",
@@ -97,7 +97,7 @@ def district_counts(star: Star) -> DataFrame:
              .groupBy("school_year_id", "district_key")
              .agg(F.sum("total_teachers").alias("district_teachers"),
                   F.sum("total_students").alias("district_students")))
-    return (keyed.join(_district_names(star), "district_key")
+    return (keyed.join(district_names(star), "district_key")
                  .join(_years(star), "school_year_id")
                  .select("school_year", "district",
                          F.col("district_teachers").cast("long").alias("district_teachers"),
