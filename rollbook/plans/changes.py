@@ -66,10 +66,12 @@ def teacher_flow_makeup_by_district(spark: SparkSession, source_dir: str) -> Dat
     # Each record counts for the pair that its year begins and for the one that it ends.
     sides = F.array(F.struct(F.col("year_start").alias("first"), F.lit(True).alias("is_first")),
                     F.struct((F.col("year_start") - 1).alias("first"), F.lit(False).alias("is_first")))
-    with_people = held.select("year_start").distinct()
+    with_people = people.join(districts, F.col("bldgn") == F.col("school_code"), "left_semi").select(
+        "school_year_id").distinct().join(starts, "school_year_id").select("year_start")
     pairs = with_people.join(with_people.select((F.col("year_start") - 1).alias("year_start")), "year_start").select(
         F.col("year_start").alias("first"))
-    people = held.select("district_key", "cert", "demographic_id", F.inline(sides)).join(pairs, "first").groupBy(
+    # There are few years: dealt out by year for the join, all records would go to a few tasks.
+    people = held.select("district_key", "cert", "demographic_id", F.inline(sides)).join(F.broadcast(pairs), "first").groupBy(
         "first", "district_key", "cert").agg(
         F.bool_or("is_first").alias("before"), F.bool_or(~F.col("is_first")).alias("after"),
         F.collect_set("demographic_id").alias("categories"))

@@ -1,5 +1,6 @@
 """Jobs on changes among teachers, school names and published figures, against reference SQL and plain restatements."""
 
+import re
 import unicodedata
 from collections import defaultdict
 
@@ -37,6 +38,19 @@ def test_teacher_flow(spark, scale):
     assert_same_rows(got, duckdb_rows(folder, TEACHER_FLOW_MAKEUP_BY_DISTRICT_SQL))
 
 
+def test_teacher_flow_is_not_dealt_out_by_year(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as for tables too large to broadcast
+    try:
+        rows = changes.teacher_flow_makeup_by_district(spark, data_dir("odd"))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    by_year = re.findall(r"hashpartitioning\(first#\d+, \d+\)", plan)
+    assert len(by_year) == 2  # only the names of the years meet the finished counts so
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_school_master(spark, scale):
     folder, output = data_dir(scale), run_dir(spark, "test-master")
