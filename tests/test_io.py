@@ -3,13 +3,15 @@
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import types as T
 
+from rollbook.plans import disclosure
 from rollbook.sources.export import read_spreadsheet_csv, report_export, spreadsheet_csv_export
 from rollbook.sources.files import compressed_load, delimited_import, write_delimited
 from rollbook.sources.jdbc import export_table_csv, jdbc_scan, jdbc_write, key_ranges
 from rollbook.sources.warehouse import run_dir
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_dir
 
 TEXT = T.StructType([T.StructField(c, T.StringType()) for c in ("name", "code", "note")])
 # Made-up rows with the awkward values a spreadsheet export can hold.
@@ -86,3 +88,22 @@ def test_report_export_keeps_order(spark):
     back = spark.read.option("header", "true").schema("d string, n int").csv(path).collect()
     assert [r["d"] for r in back] == sorted(r["d"] for r in back)
     assert len(back) == 300
+
+
+@pytest.mark.parametrize("job,place", [
+    (disclosure.publishable_school_report, (1, 2, 3, 4, 5, 9, 0)),
+])
+def test_large_report_has_ordered_files(spark, job, place):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")  # small partitions stand for large ones
+    try:
+        report = job(spark, data_dir("sf0.001"))
+    finally:
+        spark.conf.set(name, before)
+    files = sorted(report.inputFiles())
+    assert len(files) > 1
+    in_order = [r for f in files for r in spark.read.option("header", "true").option("escape", '"').csv(f).collect()]
+    keys = [tuple(int(r[i]) if i == 9 else r[i].lower() for i in place) for r in in_order]
+    assert keys == sorted(keys)
+    assert len(in_order) == report.count() > 0
