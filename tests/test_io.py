@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import types as T
 
-from rollbook.plans import disclosure
+from rollbook.plans import disclosure, headcount
 from rollbook.sources.export import read_spreadsheet_csv, report_export, spreadsheet_csv_export
 from rollbook.sources.files import compressed_load, delimited_import, write_delimited
 from rollbook.sources.jdbc import export_table_csv, jdbc_scan, jdbc_write, key_ranges
@@ -92,6 +92,7 @@ def test_report_export_keeps_order(spark):
 
 @pytest.mark.parametrize("job,place", [
     (disclosure.publishable_school_report, (1, 2, 3, 4, 5, 9, 0)),
+    (headcount.merged_name_school_report, (1, 2, 3, 4, 5, 9)),
 ])
 def test_large_report_has_ordered_files(spark, job, place):
     name = "spark.sql.adaptive.coalescePartitions.enabled"
