@@ -93,6 +93,7 @@ def test_report_export_keeps_order(spark):
 @pytest.mark.parametrize("job,place", [
     (disclosure.publishable_school_report, (1, 2, 3, 4, 5, 9, 0)),
     (headcount.merged_name_school_report, (1, 2, 3, 4, 5, 9)),
+    (headcount.school_report, (1, 2, 3, 4, 5, 9)),
 ])
 def test_large_report_has_ordered_files(spark, job, place):
     name = "spark.sql.adaptive.coalescePartitions.enabled"
