@@ -2,12 +2,9 @@
 
 Every row gets a reproducible uniform number from a hash of its content, its
 ordinal among exact repeats and the seed.  A stratum's sample is its k rows
-with the smallest numbers: a uniform sample without replacement.  To avoid
-sorting a huge stratum in one task, rows are first pre-filtered with a
-per-stratum threshold chosen so that, with overwhelming probability, more
-than k rows pass; a stratum where fewer pass is redone without the
-pre-filter, so the result is always exact.  Only the survivors (about k per
-stratum) are ranked.
+with the smallest numbers: a uniform sample without replacement.  A row among
+them is also among the k smallest of any part of its stratum, so each task
+first passes on at most k rows of a stratum, and only these are ranked.
 """
 
 from __future__ import annotations
@@ -18,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _TWO_63 = float(2 ** 63)
+# Large samples are drawn from this many parts of each stratum first.
+PARTS = 256
 
 
 def stratified_sample(df: DataFrame, strata: Sequence[str | F.Column], k: int,
@@ -31,16 +30,12 @@ def stratified_sample(df: DataFrame, strata: Sequence[str | F.Column], k: int,
                   .withColumn("_dup", F.row_number().over(w_dup))
                   .withColumn("_u", (F.abs(F.xxhash64(everything, F.col("_dup"), F.lit(seed)))
                                      .cast("double") / _TWO_63)))
-    sizes = numbered.groupBy("_stratum").agg(F.count(F.lit(1)).alias("_n"))
-    # Keep each row with probability p = (k + 6 sqrt(k) + 10) / n (capped at 1).
-    sizes = sizes.withColumn("_p", F.least(F.lit(1.0), (k + 6 * k ** 0.5 + 10) / F.col("_n")))
-    candidates = numbered.join(sizes, "_stratum").filter(F.col("_u") < F.col("_p"))
-    passed = candidates.groupBy("_stratum").agg(F.count(F.lit(1)).alias("_m"))
-    short = (sizes.join(passed, "_stratum", "left")
-             .filter(F.coalesce(F.col("_m"), F.lit(0)) < F.least(F.col("_n"), F.lit(k)))
-             .select("_stratum"))
-    redo = numbered.join(short, "_stratum", "left_semi")
-    pool = (candidates.join(short, "_stratum", "left_anti").select(*cols, "_stratum", "_u")
-            .unionByName(redo.select(*cols, "_stratum", "_u")))
-    rank = F.row_number().over(Window.partitionBy("_stratum").orderBy("_u"))
-    return pool.withColumn("_r", rank).filter(F.col("_r") <= k).select(*cols)
+
+    def smallest(rows: DataFrame, *group: str | F.Column) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("_u"))
+        return rows.withColumn("_r", rank).filter(F.col("_r") <= k).drop("_r")
+
+    # Spark itself limits each task's rows of a stratum before the shuffle, up to some k.
+    if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = smallest(numbered, "_stratum", F.floor(F.col("_u") * PARTS))
+    return smallest(numbered, "_stratum").select(*cols)

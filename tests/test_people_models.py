@@ -91,6 +91,23 @@ def test_stratified_sample_laws(spark):
     assert sorted(map(tuple, again)) == sorted(map(tuple, got))
 
 
+def test_stratified_sample_ranks_few_rows(spark):
+    df = spark.range(20_000).selectExpr("id % 3 AS stratum", "id % 7000 AS v")
+    sample = stratified_sample(df, ["stratum"], k=20, seed=3)
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    # All rows move once, to number repeats; then each task passes on its smallest ones.
+    assert plan.count("Exchange hashpartitioning") == 2 and "WindowGroupLimit" in plan
+    name = "spark.sql.optimizer.windowGroupLimitThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "5")
+    try:
+        in_parts = stratified_sample(df, ["stratum"], k=20, seed=3).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sorted(in_parts) == sorted(sample.collect())
+    assert len(in_parts) == 60
+
+
 def test_staff_audit_sample_on_table(spark, odd):
     raw = spark.read.parquet(f"{odd}/personnel.parquet")
     sizes = {(r[0], r[1]): r[2] for r in raw.groupBy(F.trim("SchoolYear"), "codist").count()
