@@ -129,18 +129,30 @@ def _with_estimates(nodes: DataFrame, deepest: bool) -> DataFrame:
     return nodes.withColumn("weighted", both - math.log(2)).withColumn("share", F.exp(F.col("own") - both)).drop("below")
 
 
+def _bit(i: int | str) -> str:
+    """SQL for bit i of a sequence's last byte."""
+    return f"(shiftright(key & 255, 7 - {i}) & 1)"
+
+
+def _place(i: int | str) -> str:
+    """SQL for the bits before bit i, after a leading 1; they stand in the place of the last byte."""
+    return f"(shiftleft(1L, {i}) + shiftright(key & 255, 8 - {i}))"
+
+
 def sequence_scores(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
     """`key` and `score`: for each sequence in `counts` (key, n), log10 of its last byte's probability after the others.
 
     `n` counts a sequence in the training texts and may be 0.
     """
-    bits = counts.select("key", "n", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("i")).select(
-        "key", "n", F.expr("cast(shiftright(key & 255, 7 - i) & 1 as int)").alias("bit"),
-        # The bits before this one, after a leading 1, stand in the place of the last byte.
-        F.expr("(key - (key & 255)) + shiftleft(1L, i) + shiftright(key & 255, 8 - i)").alias("node"))
-    deepest = bits.groupBy("node").agg(
+    # All bits of all bytes after one context are counted, and later looked up, where that context is: sequences
+    # are dealt out by context, not once for each of their bits. A context has at most 256 of them.
+    counts = counts.select("key", "n", F.expr("key - (key & 255)").alias("context"))
+    bits = counts.repartition("context").select("context", "key", "n", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("i")).select(
+        "context", "n", F.expr(_bit("i")).alias("bit"), F.expr(_place("i")).alias("place"))
+    deepest = bits.groupBy("context", "place").agg(
         F.sum(F.when(F.col("bit") == 0, F.col("n")).otherwise(0)).alias("zeros"),
-        F.sum(F.when(F.col("bit") == 1, F.col("n")).otherwise(0)).alias("ones"))
+        F.sum(F.when(F.col("bit") == 1, F.col("n")).otherwise(0)).alias("ones")).select(
+        (F.col("context") + F.col("place")).alias("node"), "zeros", "ones")
     levels = [stored(_with_estimates(deepest, True), "contexts")]
     for level in range(depth, 0, -1):
         shorter = F.col("node").bitwiseAND(F.lit((1 << 8 * level) - 1)).alias("node")
@@ -162,9 +174,11 @@ def sequence_scores(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
             F.when(known, left * (1 - F.col("share"))).otherwise(0.0).alias("left"))
         above = nodes.select(F.col("node").alias("shorter"), F.col("mixed").alias("_mixed"), F.col("left").alias("_left"),
                              (F.col("mixed") + F.col("left") * F.col("estimate")).alias("_stop"))
-    one = above.select(F.col("shorter").alias("node"), F.col("_stop").alias("one"))
-    chance = F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one"))
-    return bits.join(one, "node").groupBy("key").agg(F.sum(F.log10(chance)).alias("score"))
+    place = F.expr("shorter & 255")
+    ones = above.groupBy((F.col("shorter") - place).alias("context")).agg(
+        F.map_from_entries(F.collect_list(F.struct(place.alias("place"), F.col("_stop").alias("one")))).alias("ones"))
+    score = " + ".join(f"log10(if({_bit(i)} = 1, ones[{_place(i)}], 1 - ones[{_place(i)}]))" for i in range(8))
+    return counts.join(ones, "context").select("key", F.expr(score).alias("score"))
 
 
 def _score(depth: int, tables: list):
