@@ -163,9 +163,14 @@ def example_findings(spark: SparkSession, n: int = 4000) -> DataFrame:
 
 def fit_forest(labelled: DataFrame, words: DataFrame) -> RandomForestClassificationModel:
     """Train the forest on labelled findings (`path`, `text`, `is_secret`); rows without a candidate do not count."""
-    rows = with_features(with_coverage(find_candidates(labelled.where("is_secret is not null")), words))
+    # Training reads its rows several times; each time, the driver would plan and compile all that makes them.
+    found = find_candidates(labelled.where("is_secret is not null")).persist()
+    rows = with_features(with_coverage(found, words))
     forest = RandomForestClassifier(labelCol="is_secret", numTrees=TREES, maxDepth=DEPTH, seed=7)
-    return forest.fit(rows.select("features", F.col("is_secret").cast("double")))
+    try:
+        return forest.fit(rows.select("features", F.col("is_secret").cast("double")))
+    finally:
+        found.unpersist()
 
 
 def scan_secrets(
