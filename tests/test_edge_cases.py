@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollbook.plans import analytics as j
 from rollbook.plans import headcount as h
 from rollbook.plans.inputs import HeadcountSources
-from rollbook.plans.star import StarBuilder
+from rollbook.plans.star import StarBuilder, teacher_attributes
 from rollbook.plans.people import teacher_exit_risk
 from rollbook.plans.warehouse import rebuild_warehouse, student_totals_upsert
 from rollbook.operators.upsert import column_upsert
@@ -268,6 +268,19 @@ def test_teacher_totals_ignore_attributes(spark, base):
     assert b.teacher_attrs.filter(F.col("attribute") == "identity").count() == 6
 
 
+def test_each_teacher_is_shuffled_as_one_row(spark):
+    lee = (2016, "LEE", "C1", 1)
+    staff = spark.createDataFrame(
+        [(*lee, "B", "F", "Y"), (*lee, "B", "F", "Y"), (*lee, "BW", None, "Y"), (2016, None, None, 1, None, None, None)],
+        "school_year_id long, last_name string, cert string, bldgn long, race string, sex string, hispanic string")
+    rows = teacher_attributes(staff, include_identity=True)
+    assert sorted(rows.where("cert = 'C1'").select("attribute", F.coalesce("value", F.lit("-"))).collect()) == [
+        ("hispanic", "Y"), ("identity", "-"), ("race", "B"), ("race", "BW"), ("sex", "F")]
+    assert [r["attribute"] for r in rows.where("cert is null").collect()] == ["identity"]
+    plan = rows._jdf.queryExecution().executedPlan().toString()  # the last step stands first
+    assert plan.index("Generate") < plan.index("Exchange")
+
+
 def test_experience_bands_count_each_teacher_once_per_district(spark):
     staff = [
         ("2016-2017", "Ames", "c1", 101, 31, "W", "F", "N", 3.0),
