@@ -164,6 +164,12 @@ def test_a_new_extract_takes_the_place_of_the_old_one(spark, odd, builds):
     _assert_same_facts(wh, w.apply_extract(StarBuilder(HeadcountSources(spark, odd)), wh), whole)
 
 
+def test_rows_are_counted_for_each_folder_over_all_its_files(spark):
+    rows = spark.range(90, numPartitions=3).selectExpr("id", "id % 3 = 0 as third")
+    version = Warehouse(spark, run_dir(spark, "counted")).write(rows, "rows", ["third"])
+    assert {f.rsplit("/", 1)[-1]: n for f, n in version.folders.items()} == {"third=true": 30, "third=false": 60}
+
+
 def test_stable_keys_do_not_depend_on_other_rows(spark, odd):
     keys = {(r["school_code"], r["name"], r["district"]): r["key"]
             for r in w.stable_school_keys(spark, odd).collect()}
