@@ -2,10 +2,10 @@
 
 ``rebuild`` writes every dimension and fact of a new build, checks the declared
 constraints, and only then publishes it and registers the six report views over
-it.  A failed or stopped rebuild never touches the published build.  The teacher
-attribute distinct is written once as a staging table, so the staff table is
-scanned once and the facts and totals derive from the stored distinct (this also
-cuts the plan lineage).
+it.  A failed or stopped rebuild never touches the published build.  The values of
+each teacher are written once as a staging table, one row per teacher, so the staff
+table is scanned once and the facts and totals derive from the stored rows (this
+also cuts the plan lineage).
 
 Facts are partitioned by school year id.  The jobs that change a published star
 (a year added or reloaded, newer staff rows, a new staff extract) write only the
@@ -35,7 +35,7 @@ from rollbook.plans.star import (
     attach_school,
     label_facts,
     label_totals,
-    teacher_attributes,
+    teacher_values,
 )
 from rollbook.plans.star_rules import BUILD_CONSTRAINTS, STAR_CONSTRAINTS
 from rollbook.sources.ingest import directory_quarantine
@@ -44,7 +44,7 @@ from rollbook.sources.warehouse import Build, TableVersion, Warehouse, run_dir
 DIMENSIONS = ("school_year_dim", "school_dim", "role_type_dim", "demographic_dim")
 FACTS = ("demographic_fact", "school_totals_fact")
 YEAR = "school_year_id"
-STAGING = "_staging/teacher_attributes"
+STAGING = "_staging/teacher_values"
 DEFAULT_CUT = "2018-06-01 00:00:00"
 
 
@@ -95,7 +95,7 @@ def _publish(wh: Warehouse, kind: str, tables: dict[str, TableVersion], written:
 
 def _write_facts(wh: Warehouse, b: StarBuilder) -> dict[str, TableVersion]:
     """Write both facts of a builder by year, from one read of the staff rows."""
-    b.teacher_attrs = wh.read_version(STAGING, wh.write(b.teacher_attrs, STAGING))
+    b.teacher_values = wh.read_version(STAGING, wh.write(b.teacher_values, STAGING))
     return {name: wh.write(getattr(b, name), name, [YEAR]) for name in FACTS}
 
 
@@ -267,14 +267,14 @@ def refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> Bu
     for builder in (b, late):
         _use_dimensions(builder, stored, F.lit(True))
     touched = late.teachers.select(YEAR, "bldgn").distinct()
-    attributes = teacher_attributes(b.teachers.join(touched, [YEAR, "bldgn"], "left_semi"), include_identity=True)
-    staged = wh.write(attributes, STAGING, [YEAR])
-    b.teacher_attrs = wh.read_version(STAGING, staged)
+    values = teacher_values(b.teachers.join(touched, [YEAR, "bldgn"], "left_semi"))
+    staged = wh.write(values, STAGING, [YEAR])
+    b.teacher_values = wh.read_version(STAGING, staged)
     ids = [int(f.rsplit("=", 1)[1]) for f in staged.folders]
     if not ids:  # the new rows hold no teachers
         return wh.publish(build.tables, "refresh", mark, build.warnings)
 
-    schools = attach_school(b.teacher_attrs.select(YEAR, "bldgn").distinct(), b.schools)
+    schools = attach_school(b.teacher_values.select(YEAR, "bldgn").distinct(), b.schools)
     facts, totals = (wh.read_version(name, build.tables[name].split(_partitions(ids))[0]) for name in FACTS)
     is_teacher = F.col("role_type_id") == TEACHER_ROLE_ID
     facts = (facts.where(~is_teacher)
@@ -317,7 +317,7 @@ def apply_extract(b: StarBuilder, wh: Warehouse) -> Build:
     build = wh.current()
     stored = read_star(wh, build)
     _use_dimensions(b, stored, F.lit(True))
-    b.teacher_attrs = wh.read_version(STAGING, wh.write(b.teacher_attrs, STAGING, [YEAR]))
+    b.teacher_values = wh.read_version(STAGING, wh.write(b.teacher_values, STAGING, [YEAR]))
     mark = _latest_extraction(b.src.personnel)
     before = _year_prints(stored.demographic_fact, stored.school_totals_fact)
     after = _year_prints(b.teacher_facts(), b.teacher_totals)

@@ -10,7 +10,7 @@ from rollbook.plans import warehouse as w
 from rollbook.plans import warehouse_sql as q
 from rollbook.plans.headcount_sql import CATEGORY_SHARES_BY_DISTRICT_SQL
 from rollbook.plans.inputs import HeadcountSources
-from rollbook.plans.star import Star, StarBuilder
+from rollbook.plans.star import TEACHER_IDENTITY, Star, StarBuilder
 from rollbook.sources.warehouse import Warehouse, run_dir
 from tests.support import assert_same_rows, data_dir, duckdb_rows
 
@@ -127,6 +127,14 @@ def test_refresh_equals_a_rebuild_in_any_time_zone(spark, odd, builds, monkeypat
     _assert_same_facts(wh, build, whole)
 
 
+def test_builds_store_one_row_for_each_teacher(spark, odd):
+    wh = Warehouse(spark, run_dir(spark, "test-staging"))
+    b = StarBuilder(HeadcountSources(spark, odd))
+    teachers = b.teachers.select(*TEACHER_IDENTITY).distinct().count()
+    w.write_build(wh, b)
+    assert spark.read.parquet(f"{wh.root}/{w.STAGING}").count() == teachers > 0
+
+
 def test_added_year_equals_a_full_build_and_is_added_once(spark, odd):
     root = run_dir(spark, "test-add-year")
     sources = HeadcountSources(spark, odd)
