@@ -18,6 +18,7 @@ from rollbook.operators.checks import (
     check_max_length,
     check_not_null,
     check_unique,
+    count_repeats,
 )
 from rollbook.plans.inputs import HeadcountSources
 from rollbook.plans.star import TEACHER_DUTIES, StarBuilder, label_facts
@@ -384,12 +385,8 @@ def data_quality_report(spark: SparkSession, source_dir: str, year: str = "2016-
         return df.agg(F.count(F.lit(1)).cast("long").alias("findings")).select(
             F.lit(name).alias("check_name"), "findings")
 
-    raw_staff = b.src.raw("personnel")
-    # All rows minus distinct rows: two counts added with opposite signs.
-    repeated = (raw_staff.agg(F.count(F.lit(1)).alias("n"))
-                .unionByName(raw_staff.distinct().agg((-F.count(F.lit(1))).alias("n")))
-                .agg(F.sum("n").cast("long").alias("findings"))
-                .select(F.lit("repeated_staff_rows").alias("check_name"), "findings"))
+    repeated = count_repeats(b.src.raw("personnel"), "findings").select(
+        F.lit("repeated_staff_rows").alias("check_name"), "findings")
     schema = raw_schema_violations(spark, source_dir).agg(
         F.coalesce(F.sum("violations"), F.lit(0)).cast("long").alias("findings")).select(
         F.lit("schema").alias("check_name"), "findings")

@@ -1,7 +1,9 @@
 """The data-quality jobs agree with independent reference SQL on the full tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from rollbook.operators.checks import count_repeats
 from rollbook.plans import quality as j
 from rollbook.plans import quality_sql as q
 from tests.support import assert_same_rows, data_dir, duckdb_rows
@@ -34,3 +36,15 @@ CASES = [
 def test_matches_reference_sql(spark, scale, name, job, sql):
     src = data_dir(scale)
     assert_same_rows(job(spark, src).collect(), duckdb_rows(src, sql))
+
+
+def test_repeats_are_counted_over_whole_rows(spark):
+    # ('a', NULL) and (NULL, 'a') have the same hash but are different rows.
+    rows = [("a", None), (None, "a"), ("b", "c"), ("b", "c"), ("b", "c"), (None, None), (None, None), ("d", "e")]
+    df = spark.createDataFrame(rows, "x string, y string")
+    assert df.select(F.xxhash64("x", "y")).distinct().count() == 4
+    found = count_repeats(df)
+    assert found.collect() == [(3,)]
+    assert count_repeats(df.limit(0)).collect() == [(0,)]
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()  # the scans stand last
+    assert "_hash" in [line for line in plan if "HashAggregate" in line][-1]
