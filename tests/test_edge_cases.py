@@ -226,6 +226,13 @@ def test_merged_same_name_schools(spark, base):
     assert (white["demographic_count"], white["total"]) == (99, 200)
 
 
+def test_merged_counts_are_summed_without_sorting_them(spark, base):
+    shares = h.merged_name_shares(StarBuilder(HeadcountSources(spark, base)).star())
+    plan = shares._jdf.queryExecution().executedPlan().toString().splitlines()
+    sums = [line for line in plan if "sum(demographic_count" in line]
+    assert sums and not [line for line in sums if "SortAggregate" in line]
+
+
 def test_second_year_leaves_first_year_reports_unchanged(spark, base):
     staff = STAFF + [("2017-2018",) + r[1:] for r in STAFF if r[0] == "2016-2017"]
     students = STUDENT_ROWS + [(r[0], "2017-18") + r[2:] for r in STUDENT_ROWS]
