@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rollbook.plans import analytics as j
 from rollbook.plans import headcount as h
+from rollbook.plans import views
 from rollbook.plans.inputs import HeadcountSources
 from rollbook.plans.star import StarBuilder, teacher_attributes
 from rollbook.plans.people import teacher_exit_risk
@@ -233,6 +234,11 @@ def test_merged_counts_are_summed_without_sorting_them(spark, base):
     assert sums and not [line for line in sums if "SortAggregate" in line]
 
 
+def test_school_shares_are_not_dealt_out_by_role(spark, base):
+    shares = views.category_shares_by_school(StarBuilder(HeadcountSources(spark, base)).star())
+    assert "hashpartitioning(role_type_id" not in shares._jdf.queryExecution().executedPlan().toString()
+
+
 def test_second_year_leaves_first_year_reports_unchanged(spark, base):
     staff = STAFF + [("2017-2018",) + r[1:] for r in STAFF if r[0] == "2016-2017"]
     students = STUDENT_ROWS + [(r[0], "2017-18") + r[2:] for r in STUDENT_ROWS]
