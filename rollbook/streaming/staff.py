@@ -103,18 +103,16 @@ def quality_monitor_stream(spark: SparkSession, landing_dir: str, years: DataFra
     raw = staff_stream(spark, landing_dir, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = staff_reasons(batch, years).persist()
-        try:
-            (checked.filter(F.size("reasons") > 0).select(*PERSONNEL.fieldNames(), "reasons")
-             .write.mode("overwrite").parquet(f"{sink_dir}/quarantine/batch_id={batch_id}"))
-            counts = [F.sum((F.size("reasons") > 0).cast("long")).alias("bad_rows")]
-            counts += [F.sum(F.array_contains("reasons", r).cast("long")).alias(r)
-                       for r in REASONS]
-            (checked.groupBy(F.to_date("extracted_at").alias("extract_date"))
-             .agg(F.count(F.lit(1)).alias("rows"), *counts)
-             .write.mode("overwrite").parquet(f"{sink_dir}/daily/batch_id={batch_id}"))
-        finally:
-            checked.unpersist()
+        # Both outputs read the batch's files: rows kept in memory take far more room than these.
+        checked = staff_reasons(batch, years)
+        (checked.filter(F.size("reasons") > 0).select(*PERSONNEL.fieldNames(), "reasons")
+         .write.mode("overwrite").parquet(f"{sink_dir}/quarantine/batch_id={batch_id}"))
+        counts = [F.sum((F.size("reasons") > 0).cast("long")).alias("bad_rows")]
+        counts += [F.sum(F.array_contains("reasons", r).cast("long")).alias(r)
+                   for r in REASONS]
+        (checked.groupBy(F.to_date("extracted_at").alias("extract_date"))
+         .agg(F.count(F.lit(1)).alias("rows"), *counts)
+         .write.mode("overwrite").parquet(f"{sink_dir}/daily/batch_id={batch_id}"))
 
     writer = (raw.writeStream.outputMode("append").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))

@@ -98,3 +98,16 @@ def test_quality_monitor_matches_batch_validation(spark):
     assert_same_rows(streams.read_quality_counts(spark, sink).collect(), expected.collect())
     quarantined = streams.read_quarantine(spark, sink).collect()
     assert len(quarantined) == checked.filter(F.size("reasons") > 0).count()
+
+
+def test_quality_monitor_keeps_no_batch_in_memory(spark, monkeypatch):
+    base = run_dir(spark, "test-stream-memory")
+    years = spark.createDataFrame(YEARS, "id long, name string, abbreviated string, "
+                                         "year_start int, year_end int")
+    kept = []
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(type(years), name, lambda df, *level: kept.append(df) or df)
+    _land(spark, base + "/landing", _batches()[0])
+    streams.quality_monitor_stream(spark, base + "/landing", years, base + "/sink", base + "/ck")
+    assert [r["rows"] for r in streams.read_quality_counts(spark, base + "/sink").collect()] == [4]
+    assert not kept
