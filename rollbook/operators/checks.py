@@ -76,14 +76,20 @@ def fact_integrity_counts(fact: DataFrame, not_null: Sequence[str],
     return {k: int(v or 0) for k, v in row.asDict().items()}
 
 
-def count_repeats(df: DataFrame, out: str = "repeats") -> DataFrame:
-    """One row with the number of whole rows that repeat another one: all rows minus distinct rows.
+def repeated_rows(df: DataFrame, out: str = "copies") -> DataFrame:
+    """Whole rows that occur more than once, each one time, with their number of occurrences.
 
     A row can only be repeated if its hash is.  So hashes are counted first, which takes far less
     memory than the rows themselves; rows that share one are then compared in full.
     """
     hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
     shared = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-    copies = (hashed.join(shared, "_hash", "left_semi")
-              .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")))
-    return copies.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias(out))
+    # Shuffled again, so that Spark knows how few they are and can split a row with very many copies.
+    shared = shared.select("_hash").repartition("_hash")
+    return (hashed.join(shared, "_hash", "left_semi")
+            .groupBy(*df.columns).agg(F.count(F.lit(1)).alias(out)).filter(F.col(out) > 1))
+
+
+def count_repeats(df: DataFrame, out: str = "repeats") -> DataFrame:
+    """One row with the number of whole rows that repeat another one: all rows minus distinct rows."""
+    return repeated_rows(df, "_n").agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias(out))

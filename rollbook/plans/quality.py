@@ -19,6 +19,7 @@ from rollbook.operators.checks import (
     check_not_null,
     check_unique,
     count_repeats,
+    repeated_rows,
 )
 from rollbook.plans.inputs import HeadcountSources
 from rollbook.plans.star import TEACHER_DUTIES, StarBuilder, label_facts
@@ -255,9 +256,7 @@ def directory_duplicate_codes(spark: SparkSession, source_dir: str) -> DataFrame
 
 def duplicate_staff_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole staff rows delivered more than once, with their number of copies."""
-    p = HeadcountSources(spark, source_dir).raw("personnel")
-    return (p.groupBy(*p.columns).agg(F.count(F.lit(1)).alias("copies"))
-             .filter(F.col("copies") > 1))
+    return repeated_rows(HeadcountSources(spark, source_dir).raw("personnel"), "copies")
 
 
 def same_name_schools(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.operators.checks import count_repeats
+from rollbook.operators.checks import count_repeats, repeated_rows
 from rollbook.plans import quality as j
 from rollbook.plans import quality_sql as q
 from tests.support import assert_same_rows, data_dir, duckdb_rows
@@ -48,3 +48,18 @@ def test_repeats_are_counted_over_whole_rows(spark):
     assert count_repeats(df.limit(0)).collect() == [(0,)]
     plan = found._jdf.queryExecution().executedPlan().toString().splitlines()  # the scans stand last
     assert "_hash" in [line for line in plan if "HashAggregate" in line][-1]
+
+
+def test_repeated_rows_come_once_with_their_copies(spark):
+    # ('a', NULL) and (NULL, 'a') have the same hash but are different rows; -0.0 equals 0.0.
+    rows = [("a", None, 1.0), (None, "a", 1.0), ("b", "c", 0.0), ("b", "c", -0.0), ("b", "c", 0.0), (None, None, None),
+            (None, None, None), ("d", "e", float("nan")), ("d", "e", float("nan")), ("d", "e", 2.0)]
+    found = repeated_rows(spark.createDataFrame(rows, "x string, y string, z double"))
+    assert found.columns == ["x", "y", "z", "copies"]
+    assert_same_rows(found.collect(), [("b", "c", 0.0, 3), (None, None, None, 2), ("d", "e", float("nan"), 2)])
+
+
+def test_staff_rows_are_compared_in_full_only_if_their_hash_repeats(spark):
+    found = j.duplicate_staff_rows(spark, data_dir("odd"))
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()  # the scans stand last
+    assert "keys=[_hash" in [line for line in plan if "HashAggregate" in line][-1]
