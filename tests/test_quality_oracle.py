@@ -1,11 +1,14 @@
 """The data-quality jobs agree with independent reference SQL on the full tables."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from rollbook.operators.checks import count_repeats, repeated_rows
 from rollbook.plans import quality as j
 from rollbook.plans import quality_sql as q
+from rollbook.sources.schemas import PERSONNEL
 from tests.support import assert_same_rows, data_dir, duckdb_rows
 
 CASES = [
@@ -59,7 +62,12 @@ def test_repeated_rows_come_once_with_their_copies(spark):
     assert_same_rows(found.collect(), [("b", "c", 0.0, 3), (None, None, None, 2), ("d", "e", float("nan"), 2)])
 
 
-def test_staff_rows_are_compared_in_full_only_if_their_hash_repeats(spark):
-    found = j.duplicate_staff_rows(spark, data_dir("odd"))
-    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()  # the scans stand last
-    assert "keys=[_hash" in [line for line in plan if "HashAggregate" in line][-1]
+def test_staff_rows_are_compared_in_full_only_if_their_hash_repeats(spark, tmp_path):
+    # Made-up staff rows for the test.
+    ann, ben = (("2016-2017", name, "c1", 101, 31, "W", "F", "N", "Ann", "001", 100.0, 3.0, dt.datetime(2017, 10, 1))
+                for name in ("Ames", "Bell"))
+    spark.createDataFrame([ann, ben, ann], PERSONNEL).write.parquet(f"{tmp_path}/personnel.parquet")
+    found = j.duplicate_staff_rows(spark, str(tmp_path))
+    assert_same_rows(found.collect(), [(*ann, 2)])
+    plan = found._jdf.queryExecution().analyzed().toString().splitlines()  # the scans stand last
+    assert "Aggregate [_hash" in [line for line in plan if "Aggregate [" in line][-1]
